@@ -9,3 +9,18 @@ parsing step, as an Arrow-batched UDF.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value, so UDFs work on
+    executors where the package is not installed."""
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
