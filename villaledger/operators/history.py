@@ -92,7 +92,7 @@ def mark_unlisted(history: DataFrame, run_codes: DataFrame) -> DataFrame:
 
 
 def merge_history(run_rows: DataFrame, prev: DataFrame, run_ts: dt.datetime | str,
-                  check_empty: bool = True) -> DataFrame:
+                  check_empty: bool = True, order: list[str] = CRAWL_ORDER) -> DataFrame:
     """The whole merge of one run into a previous history, in one outer join.
 
     ``run_rows`` carries the listing columns and the crawl-order columns;
@@ -103,7 +103,7 @@ def merge_history(run_rows: DataFrame, prev: DataFrame, run_ts: dt.datetime | st
     if check_empty and run_rows.isEmpty():
         raise EmptyRunError(f"run {run_ts} has no listings; refusing to unlist the whole history")
     r = ntz(run_ts)
-    new = first_per_key(run_rows.select(*CRAWL_ORDER, *LISTING_COLUMNS), ["code"], CRAWL_ORDER)
+    new = first_per_key(run_rows.select(*order, *LISTING_COLUMNS), ["code"], order)
     old = first_per_key(prev.select(*HISTORY_COLUMNS, "seq"), ["code"], ["seq"])
     n = new.select(*[F.col(c).alias(f"n_{c}") for c in LISTING_COLUMNS], F.lit(True).alias("_in_new"))
     o = old.select(*[F.col(c).alias(f"o_{c}") for c in HISTORY_COLUMNS])
@@ -135,7 +135,8 @@ def with_seq(history: DataFrame) -> DataFrame:
     return history.withColumn("seq", F.lit(0).cast("bigint"))
 
 
-def replay_runs(run_listings: DataFrame, prev: DataFrame, last_run: dt.datetime | str | None) -> DataFrame:
+def replay_runs(run_listings: DataFrame, prev: DataFrame, last_run: dt.datetime | str | None,
+                order: list[str] = CRAWL_ORDER) -> DataFrame:
     """Merge every run of ``run_listings`` into ``prev`` in time order, in closed form.
 
     Merging runs one at a time is a fold, but its result has a direct
@@ -150,12 +151,13 @@ def replay_runs(run_listings: DataFrame, prev: DataFrame, last_run: dt.datetime
     * other columns: the latest sighting's, nulls included (else the history's).
 
     ``last_run`` is the latest run_ts of ``run_listings`` (None for no runs,
-    which returns ``prev``'s first row per code unchanged).
+    which returns ``prev``'s first row per code unchanged); ``order`` is the
+    crawl order that picks a code's first card within a run.
     """
     old = first_per_key(prev.select(*HISTORY_COLUMNS, "seq"), ["code"], ["seq"])
     if last_run is None:
         return old.select(*HISTORY_COLUMNS)
-    seen = sightings(run_listings.select("run_ts", *CRAWL_ORDER, *LISTING_COLUMNS))
+    seen = sightings(run_listings.select("run_ts", *order, *LISTING_COLUMNS), order)
     others = [c for c in LISTING_COLUMNS if c != "code"]
     per_code = seen.groupBy("code").agg(
         F.min("run_ts").alias("_first_run"),

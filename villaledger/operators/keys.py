@@ -41,13 +41,13 @@ def exact_distinct(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def sightings(run_listings: DataFrame) -> DataFrame:
+def sightings(run_listings: DataFrame, order: Sequence[str] = tuple(CRAWL_ORDER)) -> DataFrame:
     """One row per (run_ts, code): the code's first card of the run in crawl order.
 
     Exact duplicate rows need no separate pass: copies share their crawl
     position, so keeping the first row per (run_ts, code) already counts them once.
     """
-    return first_per_key(run_listings, ["run_ts", "code"], CRAWL_ORDER)
+    return first_per_key(run_listings, ["run_ts", "code"], list(order))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

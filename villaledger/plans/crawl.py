@@ -289,16 +289,15 @@ def parse_sizes_and_year(spark: SparkSession, root: str) -> DataFrame:
                        (land_size.isNotNull() & building.isNotNull()).alias("sizes_ok"))
 
 
-def _write_built(spark: SparkSession, root: str, built: DataFrame, problems: DataFrame, job: str) -> str:
-    out = job_dir(spark, root, job)
+def write_run_outputs(built: DataFrame, problems: DataFrame, out: str) -> None:
+    """Write link problems, rejects and listings of built rows; listings and
+    rejects are partitioned by run, and rewriting a run replaces only it."""
     built = built.persist(StorageLevel.MEMORY_AND_DISK)
     problems.write.mode("overwrite").parquet(f"{out}/link_problems")
-    A.rejects_of(built).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_ts").parquet(f"{out}/rejects")
-    A.listings_of(built).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_ts").parquet(f"{out}/listings")
+    for name, rows in (("rejects", A.rejects_of(built)), ("listings", A.listings_of(built))):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ts") \
+            .parquet(f"{out}/{name}")
     built.unpersist()
-    return out
 
 
 LISTING_OUTPUT = ["run_ts", "section_ord", "page_no", "link_pos", "title", "code", "listed", "last_price_usd",
@@ -312,7 +311,8 @@ def build_run_listings(spark: SparkSession, root: str) -> DataFrame:
     the listings and the rejects, partitioned by run."""
     captures, sections = _inputs(spark, root)
     built, problems = build_all(captures, sections)
-    out = _write_built(spark, root, built, problems, "build")
+    out = job_dir(spark, root, "build")
+    write_run_outputs(built, problems, out)
     return spark.read.parquet(f"{out}/listings").select(*LISTING_OUTPUT)
 
 
