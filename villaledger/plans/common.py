@@ -34,3 +34,13 @@ def parse_ts(value: dt.datetime | str | None) -> dt.datetime | None:
     if value is None or isinstance(value, dt.datetime):
         return value
     return dt.datetime.fromisoformat(str(value))
+
+
+# Reference SQL (DuckDB) shared by the per-job reference queries: a code's
+# first card of each run in crawl order.
+SIGHTINGS_SQL = """sightings AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_ts, code ORDER BY section_ord, page_no, link_pos) AS rn_
+    FROM run_listings) WHERE rn_ = 1)"""
+
+LATEST_RUN_SQL = "(SELECT max(run_ts) FROM run_listings)"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from villaledger.operators import history as H
 from villaledger.operators.keys import first_per_key
-from villaledger.plans.common import earliest_run, job_dir, latest_run, parse_ts
+from villaledger.plans.common import LATEST_RUN_SQL, SIGHTINGS_SQL, earliest_run, job_dir, latest_run, parse_ts
 from villaledger.schema import CRAWL_ORDER, HISTORY_COLUMNS
 from villaledger.sinks import storage
 from villaledger.sources import sheet as S
@@ -151,3 +151,109 @@ def diff_histories(a: DataFrame, b: DataFrame) -> DataFrame:
                      F.col("a_last_price_usd").alias("old_price_usd"),
                      F.col("b_last_price_usd").alias("new_price_usd"),
                      F.col("a_listed").alias("old_listed"), F.col("b_listed").alias("new_listed")))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+# The same jobs as set-based SQL over the tables, for tests.  R is the earliest
+# run of run_listings, the default run of the one-run jobs.
+
+_EARLIEST_RUN = "(SELECT min(run_ts) FROM run_listings)"
+_LISTING = ("title, code, listed, last_price_usd, payment_period_usd, last_price_idr, payment_period_idr, location, "
+            "sale_type, lease_years, url, property_type, year_built, bedrooms, bathrooms, land_size_are, "
+            "building_size_sqm, pool, furnished")
+_HISTORY = ", ".join(HISTORY_COLUMNS)
+_FIRST_SHEET_ROW = ("first_sheet AS (SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER "
+                    "(PARTITION BY code ORDER BY seq) AS rn_ FROM typed_sheet) WHERE rn_ = 1)")
+_RUN_ROWS = f"run_rows AS (SELECT DISTINCT * FROM run_listings WHERE run_ts = {_EARLIEST_RUN})"
+
+INIT_HISTORY_SQL = f"""WITH {_RUN_ROWS}
+SELECT title, code, run_ts AS first_scrape_ts, run_ts AS last_scrape_ts, listed,
+       last_price_usd AS original_price_usd, last_price_usd, payment_period_usd,
+       last_price_idr AS original_price_idr, last_price_idr, payment_period_idr, location, sale_type, lease_years,
+       url, property_type, year_built, bedrooms, bathrooms, land_size_are, building_size_sqm, pool, furnished
+FROM run_rows"""
+
+CARRY_FORWARD_ORIGINALS_SQL = f"""WITH {S.TYPED_SHEET_SQL}, {_FIRST_SHEET_ROW}, {_RUN_ROWS}
+SELECT n.run_ts, n.section_ord, n.page_no, n.link_pos, n.title, n.code,
+       coalesce(p.first_scrape_ts, n.run_ts) AS first_scrape_ts, n.run_ts AS last_scrape_ts, n.listed,
+       coalesce(p.original_price_usd, n.last_price_usd) AS original_price_usd, n.last_price_usd,
+       n.payment_period_usd, coalesce(p.original_price_idr, n.last_price_idr) AS original_price_idr,
+       n.last_price_idr, n.payment_period_idr, n.location, n.sale_type, n.lease_years, n.url, n.property_type,
+       n.year_built, n.bedrooms, n.bathrooms, n.land_size_are, n.building_size_sqm, n.pool, n.furnished
+FROM run_rows n LEFT JOIN first_sheet p ON n.code = p.code"""
+
+UPSERT_FIRST_PER_CODE_SQL = f"""WITH carried AS ({CARRY_FORWARD_ORIGINALS_SQL}),
+{S.TYPED_SHEET_SQL},
+candidates AS (
+  SELECT {_HISTORY}, 0 AS old_, section_ord, page_no, link_pos, NULL::BIGINT AS seq FROM carried
+  UNION ALL
+  SELECT {_HISTORY}, 1 AS old_, NULL, NULL, NULL, seq FROM typed_sheet)
+SELECT {_HISTORY} FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY old_, section_ord, page_no,
+  link_pos, seq) AS rn_ FROM candidates) WHERE rn_ = 1"""
+
+MARK_UNLISTED_SQL = f"""WITH {S.TYPED_SHEET_SQL}, {_FIRST_SHEET_ROW},
+run_codes AS (SELECT DISTINCT code FROM run_listings WHERE run_ts = {_EARLIEST_RUN} AND code IS NOT NULL)
+SELECT {", ".join("CASE WHEN r.code IS NULL THEN 'Unlisted' ELSE h.listed END AS listed" if c == "listed"
+                  else "h." + c for c in HISTORY_COLUMNS)}
+FROM first_sheet h LEFT JOIN run_codes r ON h.code = r.code"""
+
+
+def _merge_select(r: str, new: str, old: str) -> str:
+    cols = []
+    for c in HISTORY_COLUMNS:
+        if c == "code":
+            cols.append(f"coalesce({new}.code, {old}.code) AS code")
+        elif c == "first_scrape_ts":
+            cols.append(f"CASE WHEN {new}.code IS NOT NULL THEN coalesce({old}.first_scrape_ts, {r}) "
+                        f"ELSE {old}.first_scrape_ts END AS first_scrape_ts")
+        elif c == "last_scrape_ts":
+            cols.append(f"CASE WHEN {new}.code IS NOT NULL THEN {r} ELSE {old}.last_scrape_ts END AS last_scrape_ts")
+        elif c == "listed":
+            cols.append(f"CASE WHEN {new}.code IS NOT NULL THEN {new}.listed ELSE 'Unlisted' END AS listed")
+        elif c in ("original_price_usd", "original_price_idr"):
+            last = c.replace("original", "last")
+            cols.append(f"CASE WHEN {new}.code IS NOT NULL THEN coalesce({old}.{c}, {new}.{last}) "
+                        f"ELSE {old}.{c} END AS {c}")
+        else:
+            cols.append(f"CASE WHEN {new}.code IS NOT NULL THEN {new}.{c} ELSE {old}.{c} END AS {c}")
+    return ", ".join(cols)
+
+
+MERGE_RUN_INTO_HISTORY_SQL = f"""WITH {S.TYPED_SHEET_SQL}, {_FIRST_SHEET_ROW},
+new AS (SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY section_ord, page_no,
+  link_pos) AS rn_ FROM run_listings WHERE run_ts = {_EARLIEST_RUN}) WHERE rn_ = 1)
+SELECT {_merge_select(_EARLIEST_RUN, "n", "o")}
+FROM new n FULL OUTER JOIN first_sheet o ON n.code = o.code"""
+
+
+def _replay_sql() -> str:
+    cols = []
+    for c in HISTORY_COLUMNS:
+        if c == "code":
+            cols.append("coalesce(n.code, o.code) AS code")
+        elif c == "first_scrape_ts":
+            cols.append("CASE WHEN n.code IS NOT NULL THEN coalesce(o.first_scrape_ts, n.first_run) "
+                        "ELSE o.first_scrape_ts END AS first_scrape_ts")
+        elif c == "last_scrape_ts":
+            cols.append("CASE WHEN n.code IS NOT NULL THEN n.last_run ELSE o.last_scrape_ts END AS last_scrape_ts")
+        elif c == "listed":
+            cols.append(f"CASE WHEN n.code IS NOT NULL AND n.last_run = {LATEST_RUN_SQL} THEN n.listed "
+                        "ELSE 'Unlisted' END AS listed")
+        elif c in ("original_price_usd", "original_price_idr"):
+            first = c.replace("original_price", "first")
+            cols.append(f"CASE WHEN n.code IS NOT NULL THEN coalesce(o.{c}, n.{first}) ELSE o.{c} END AS {c}")
+        else:
+            cols.append(f"CASE WHEN n.code IS NOT NULL THEN n.{c} ELSE o.{c} END AS {c}")
+    return f"""WITH {S.TYPED_SHEET_SQL}, {_FIRST_SHEET_ROW}, {SIGHTINGS_SQL},
+per_code AS (SELECT code, min(run_ts) AS first_run, max(run_ts) AS last_run,
+  arg_min(last_price_usd, run_ts) FILTER (WHERE last_price_usd IS NOT NULL) AS first_usd,
+  arg_min(last_price_idr, run_ts) FILTER (WHERE last_price_idr IS NOT NULL) AS first_idr
+  FROM sightings GROUP BY code),
+latest AS (SELECT s.* FROM sightings s JOIN per_code p ON s.code = p.code AND s.run_ts = p.last_run),
+n AS (SELECT p.*, l.* EXCLUDE (code, run_ts) FROM per_code p JOIN latest l ON p.code = l.code)
+SELECT {", ".join(cols)} FROM n FULL OUTER JOIN first_sheet o ON n.code = o.code"""
+
+
+REPLAY_HISTORY_RUNS_SQL = _replay_sql()
+BACKUP_HISTORY_SQL = (f"SELECT *, CAST({LATEST_RUN_SQL} AS DATE) AS backup_date "
+                      f"FROM ({REPLAY_HISTORY_RUNS_SQL})")

@@ -105,3 +105,56 @@ def unparsed_cells(sheet: DataFrame) -> DataFrame:
     """Quarantine: cells of kept rows that hold text which does not parse."""
     return (cell_problems(sheet.filter(~blank_code(F.col("code"))))
             .filter(F.col("problem") == "unparsed"))
+
+
+def _typed_sql(c: str) -> str:
+    """Reference SQL (DuckDB) expression typing the sheet cell of history column ``c``."""
+    src = SHEET_COLUMN_FOR[c]
+    kind = _TYPES[c]
+    if kind in ("bigint", "int"):
+        sql_type = "BIGINT" if kind == "bigint" else "INTEGER"
+        return (f"CASE WHEN regexp_full_match({src}, '([0-9]+|[0-9]{{1,3}}(,[0-9]{{3}})+)(\\.0)?') "
+                f"THEN TRY_CAST(regexp_replace(replace({src}, ',', ''), '\\.0$', '') AS {sql_type}) END")
+    if kind == "double":
+        return (f"CASE WHEN regexp_full_match({src}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                f"THEN TRY_CAST({src} AS DOUBLE) END")
+    if kind == "timestamp_ntz":
+        return (f"CASE WHEN regexp_full_match({src}, "
+                f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                f"THEN try_strptime({src}, '%Y-%m-%d %H:%M:%S') END")
+    if c in ("listed", "code"):
+        return src
+    return f"CASE WHEN {src} = 'Unlisted' THEN NULL ELSE {src} END"
+
+
+_BLANK_CODE_SQL = "(code IS NULL OR regexp_replace(code, '^\\s+|\\s+$', '', 'g') = '')"
+
+# Reference SQL (DuckDB): the sheet in the history schema, blank-code rows left out.
+TYPED_SHEET_SQL = ("typed_sheet AS (SELECT " + ", ".join(f"{_typed_sql(c)} AS {c}" for c in HISTORY_COLUMNS)
+                   + f", sheet_row AS seq FROM sheet_history WHERE NOT {_BLANK_CODE_SQL})")
+
+# Reference SQL (DuckDB) of the load_sheet_history job.
+LOAD_SHEET_HISTORY_SQL = f"WITH {TYPED_SHEET_SQL} SELECT * FROM typed_sheet"
+
+
+def _cell_errors_sql() -> str:
+    typed = ", ".join(f"{_typed_sql(c)} AS typed_{c}" for c in NUMBER_COLUMNS + DATE_COLUMNS)
+    parts = []
+    for c in HISTORY_COLUMNS:
+        src = SHEET_COLUMN_FOR[c]
+        if c == "code":
+            cond = f"CASE WHEN {_BLANK_CODE_SQL} THEN 'blank_code' END"
+        elif c in NUMBER_COLUMNS or c in DATE_COLUMNS:
+            cond = (f"CASE WHEN {src} IN ('', 'Unlisted') THEN 'null_marker' "
+                    f"WHEN {src} IS NOT NULL AND typed_{c} IS NULL THEN 'unparsed' END")
+        elif c == "listed":
+            continue
+        else:
+            cond = f"CASE WHEN {src} = 'Unlisted' THEN 'null_marker' END"
+        parts.append(f"SELECT sheet_row, '{src}' AS \"column\", {cond} AS problem, {src} AS cell FROM cells")
+    return (f"WITH cells AS (SELECT *, {typed} FROM sheet_history), problems AS ("
+            + " UNION ALL ".join(parts) + ") SELECT * FROM problems WHERE problem IS NOT NULL")
+
+
+# Reference SQL (DuckDB) of the sheet_cell_errors job.
+SHEET_CELL_ERRORS_SQL = _cell_errors_sql()
