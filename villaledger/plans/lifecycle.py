@@ -16,7 +16,7 @@ from villaledger.functions.text import strip_ws
 from villaledger.operators.calendar import run_calendar
 from villaledger.operators.history import ntz
 from villaledger.operators.keys import first_per_key, sightings
-from villaledger.plans.common import latest_run, parse_ts
+from villaledger.plans.common import LATEST_RUN_SQL, SIGHTINGS_SQL, latest_run, parse_ts
 from villaledger.schema import CRAWL_ORDER
 from villaledger.sources import sheet as S
 from villaledger.sources.tables import read_table
@@ -224,3 +224,120 @@ def run_turnover_counts(spark: SparkSession, root: str) -> DataFrame:
     out = per_run.join(gone, "run_idx", "left").join(cal, "run_idx").filter(F.col("run_idx") > 0)
     return out.select("run_ts", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                   for c in ("listings", "new_codes", "returning", "continuing", "gone", "unlisted")])
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+_CARDS = "cards AS (SELECT DISTINCT * FROM run_listings)"
+
+REPEATED_LINKS_PER_RUN_SQL = f"""WITH {_CARDS}
+SELECT run_ts, code, count(*) AS occurrences, count(DISTINCT section_ord) AS sections,
+       arg_min(section_ord, (section_ord, page_no, link_pos)) AS first_section,
+       arg_min(page_no, (section_ord, page_no, link_pos)) AS first_page,
+       arg_min(link_pos, (section_ord, page_no, link_pos)) AS first_pos
+FROM cards GROUP BY run_ts, code HAVING count(*) >= 2"""
+
+CODE_CONFLICTS_SQL = f"""WITH {_CARDS}, g AS (
+  SELECT run_ts, code, count(*) AS rows,
+         count(DISTINCT title) + max(CASE WHEN title IS NULL THEN 1 ELSE 0 END) AS distinct_titles,
+         count(DISTINCT url) + max(CASE WHEN url IS NULL THEN 1 ELSE 0 END) AS distinct_urls,
+         count(DISTINCT property_type) + max(CASE WHEN property_type IS NULL THEN 1 ELSE 0 END) AS distinct_types
+  FROM cards GROUP BY run_ts, code)
+SELECT * FROM g WHERE distinct_titles > 1 OR distinct_urls > 1 OR distinct_types > 1"""
+
+
+def _sentinel_sql() -> str:
+    parts = []
+    for f, sentinel in SENTINELS.items():
+        lit = f"'{sentinel}'" if isinstance(sentinel, str) else repr(sentinel)
+        parts.append(f"SELECT run_ts, property_type, '{f}' AS field, count(*) AS rows, "
+                     f"count(*) FILTER (WHERE {f} IS NULL) AS nulls, count(*) FILTER (WHERE {f} = {lit}) AS sentinels "
+                     f"FROM cards GROUP BY run_ts, property_type")
+    return f"WITH {_CARDS} " + " UNION ALL ".join(parts)
+
+
+SENTINEL_VALUE_PROFILE_SQL = _sentinel_sql()
+
+HISTORY_SCD2_VERSIONS_SQL = f"""WITH {SIGHTINGS_SQL},
+marked AS (SELECT code, run_ts, last_price_usd, last_price_idr, payment_period_usd, listed,
+  CASE WHEN lag(run_ts) OVER w IS NULL
+         OR lag(last_price_usd) OVER w IS DISTINCT FROM last_price_usd
+         OR lag(last_price_idr) OVER w IS DISTINCT FROM last_price_idr
+         OR lag(payment_period_usd) OVER w IS DISTINCT FROM payment_period_usd
+         OR lag(listed) OVER w IS DISTINCT FROM listed THEN 1 ELSE 0 END AS start_
+  FROM sightings WINDOW w AS (PARTITION BY code ORDER BY run_ts)),
+numbered AS (SELECT *, sum(start_) OVER (PARTITION BY code ORDER BY run_ts) AS version_ FROM marked),
+versions AS (SELECT code, version_, min(run_ts) AS valid_from, max(run_ts) AS last_seen, count(*) AS sightings,
+  arg_min(last_price_usd, run_ts) AS last_price_usd, arg_min(last_price_idr, run_ts) AS last_price_idr,
+  arg_min(payment_period_usd, run_ts) AS payment_period_usd, arg_min(listed, run_ts) AS listed
+  FROM numbered GROUP BY code, version_)
+SELECT code, valid_from, lead(valid_from) OVER (PARTITION BY code ORDER BY valid_from) AS valid_to, last_seen,
+       sightings, last_price_usd, last_price_idr, payment_period_usd, listed FROM versions"""
+
+LISTING_STATE_AS_OF_SQL = f"""WITH {SIGHTINGS_SQL},
+latest AS (SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY run_ts DESC) AS rn_
+  FROM sightings WHERE run_ts <= {LATEST_RUN_SQL}) WHERE rn_ = 1)
+SELECT code, run_ts AS as_of_run, listed, last_price_usd, last_price_idr, location, property_type,
+       coalesce(run_ts = {LATEST_RUN_SQL} AND listed = 'Listed', false) AS on_market FROM latest"""
+
+PRICE_CHANGE_EVENTS_SQL = f"""WITH {SIGHTINGS_SQL},
+priced AS (SELECT code, run_ts, last_price_usd FROM sightings WHERE last_price_usd > 0),
+paired AS (SELECT code, run_ts, last_price_usd AS new_price_usd,
+  lag(run_ts) OVER (PARTITION BY code ORDER BY run_ts) AS prev_run_ts,
+  lag(last_price_usd) OVER (PARTITION BY code ORDER BY run_ts) AS old_price_usd FROM priced)
+SELECT code, run_ts, prev_run_ts, old_price_usd, new_price_usd,
+       (new_price_usd - old_price_usd) / old_price_usd * 100.0 AS pct_change
+FROM paired WHERE prev_run_ts IS NOT NULL AND new_price_usd <> old_price_usd"""
+
+_EPISODES = f"""{SIGHTINGS_SQL},
+cal AS (SELECT run_ts, row_number() OVER (ORDER BY run_ts) - 1 AS run_idx FROM (SELECT DISTINCT run_ts FROM run_listings)),
+s AS (SELECT x.*, c.run_idx FROM sightings x JOIN cal c USING (run_ts)),
+isl AS (SELECT *, run_idx - row_number() OVER (PARTITION BY code ORDER BY run_idx) AS island_ FROM s),
+ep AS (SELECT code, island_, min(run_ts) AS start_run, max(run_ts) AS end_run, min(run_idx) AS start_idx,
+  max(run_idx) AS end_idx, count(*) AS runs, count(*) FILTER (WHERE listed = 'Unlisted') AS unlisted_runs,
+  arg_min(last_price_usd, run_idx) AS start_price, arg_max(last_price_usd, run_idx) AS end_price
+  FROM isl GROUP BY code, island_),
+episodes AS (SELECT *, CAST(row_number() OVER (PARTITION BY code ORDER BY start_idx) AS INTEGER) AS episode_no FROM ep)"""
+
+LISTING_PRESENCE_EPISODES_SQL = f"""WITH {_EPISODES}
+SELECT code, episode_no, start_run, end_run, runs, unlisted_runs FROM episodes"""
+
+RELISTED_LISTINGS_SQL = f"""WITH {_EPISODES},
+pairs AS (SELECT code, start_run, start_idx, start_price,
+  lag(end_run) OVER (PARTITION BY code ORDER BY episode_no) AS gone_after,
+  lag(end_idx) OVER (PARTITION BY code ORDER BY episode_no) AS prev_end_idx,
+  lag(end_price) OVER (PARTITION BY code ORDER BY episode_no) AS price_before FROM episodes)
+SELECT code, start_run AS back_at, gone_after, start_idx - prev_end_idx - 1 AS gap_runs, price_before,
+       start_price AS price_after FROM pairs WHERE gone_after IS NOT NULL"""
+
+DAYS_ON_MARKET_SQL = f"""WITH {S.TYPED_SHEET_SQL}, {SIGHTINGS_SQL},
+sheet AS (SELECT * FROM (SELECT code, first_scrape_ts, last_scrape_ts,
+  row_number() OVER (PARTITION BY code ORDER BY seq) AS rn_ FROM typed_sheet) WHERE rn_ = 1),
+per AS (SELECT code, min(run_ts) AS f, max(run_ts) AS l, count(*) AS runs_seen,
+  bool_or(run_ts = {LATEST_RUN_SQL} AND listed = 'Listed') AS still_listed FROM sightings GROUP BY code),
+j AS (SELECT coalesce(p.code, s.code) AS code,
+  CASE WHEN p.f IS NULL THEN s.first_scrape_ts WHEN s.first_scrape_ts IS NULL THEN p.f
+       ELSE least(p.f, s.first_scrape_ts) END AS first_seen,
+  CASE WHEN p.l IS NULL THEN s.last_scrape_ts WHEN s.last_scrape_ts IS NULL THEN p.l
+       ELSE greatest(p.l, s.last_scrape_ts) END AS last_seen,
+  coalesce(p.runs_seen, 0) AS runs_seen, coalesce(p.still_listed, false) AS still_listed
+  FROM per p FULL OUTER JOIN sheet s ON p.code = s.code)
+SELECT code, first_seen, last_seen, CAST(floor(date_diff('second', first_seen, last_seen) / 86400) AS INTEGER) AS days,
+       runs_seen, still_listed FROM j"""
+
+RUN_TURNOVER_COUNTS_SQL = f"""WITH {SIGHTINGS_SQL},
+cal AS (SELECT run_ts, row_number() OVER (ORDER BY run_ts) - 1 AS run_idx FROM (SELECT DISTINCT run_ts FROM run_listings)),
+sheet_codes AS (SELECT DISTINCT trim(code) AS code FROM sheet_history WHERE code IS NOT NULL AND trim(code) <> ''),
+s AS (SELECT x.code, x.listed, c.run_idx, sc.code IS NOT NULL AS in_sheet FROM sightings x JOIN cal c USING (run_ts)
+  LEFT JOIN sheet_codes sc ON sc.code = x.code),
+m AS (SELECT *, lag(run_idx) OVER (PARTITION BY code ORDER BY run_idx) AS prev_idx,
+  lead(run_idx) OVER (PARTITION BY code ORDER BY run_idx) AS next_idx FROM s),
+per AS (SELECT run_idx, count(*) AS listings,
+  count(*) FILTER (WHERE prev_idx IS NULL AND NOT in_sheet) AS new_codes,
+  count(*) FILTER (WHERE (prev_idx IS NOT NULL OR in_sheet) AND coalesce(prev_idx <> run_idx - 1, true)) AS returning,
+  count(*) FILTER (WHERE prev_idx = run_idx - 1) AS continuing,
+  count(*) FILTER (WHERE listed = 'Unlisted') AS unlisted FROM m GROUP BY run_idx),
+gone AS (SELECT run_idx + 1 AS run_idx, count(*) AS gone FROM m WHERE next_idx IS NULL OR next_idx <> run_idx + 1
+  GROUP BY run_idx + 1)
+SELECT c.run_ts, p.listings, p.new_codes, p.returning, p.continuing, coalesce(g.gone, 0) AS gone, p.unlisted
+FROM per p JOIN cal c USING (run_idx) LEFT JOIN gone g USING (run_idx) WHERE p.run_idx > 0"""

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from villaledger.operators.history import ntz
 from villaledger.operators.keys import latest_per_key, sightings
 from villaledger.operators.stats import exact_percentiles
-from villaledger.plans.common import latest_run
+from villaledger.plans.common import LATEST_RUN_SQL, SIGHTINGS_SQL, latest_run
 from villaledger.sources.tables import read_table
 
 ONE_TIME = "one time"
@@ -225,3 +225,93 @@ def monthly_price_index(spark: SparkSession, root: str) -> DataFrame:
     base = F.min_by("median_usd", "month").over(Window.partitionBy("property_type"))
     return j.select("month", "property_type", "listings", "median_usd",
                     (F.lit(100.0) * F.col("median_usd") / base).alias("price_index"))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+_CURRENT = f"current AS (SELECT * FROM sightings WHERE run_ts = {LATEST_RUN_SQL})"
+_PRICED = "payment_period_usd = 'one time' AND last_price_usd > 0"
+
+LOCATION_PRICE_SUMMARY_SQL = f"""WITH {SIGHTINGS_SQL}, {_CURRENT}
+SELECT location, property_type, count(*) AS listings, min(last_price_usd) AS min_usd,
+       median(CAST(last_price_usd AS DOUBLE)) AS median_usd, max(last_price_usd) AS max_usd
+FROM current WHERE listed = 'Listed' AND {_PRICED} GROUP BY location, property_type"""
+
+_MONTHLY = """monthly AS (SELECT * EXCLUDE (rn_) FROM (SELECT *, CAST(date_trunc('month', run_ts) AS DATE) AS month,
+  row_number() OVER (PARTITION BY code, date_trunc('month', run_ts) ORDER BY run_ts DESC) AS rn_ FROM kept)
+  WHERE rn_ = 1)"""
+
+LAND_PRICE_PER_ARE_SQL = f"""WITH {SIGHTINGS_SQL},
+kept AS (SELECT * FROM sightings WHERE property_type = 'land' AND {_PRICED} AND land_size_are > 0), {_MONTHLY}
+SELECT month, location, count(*) AS listings, median(last_price_usd / land_size_are) AS median_price_per_are
+FROM monthly GROUP BY month, location"""
+
+LEASE_PRICE_PER_YEAR_SQL = f"""WITH {SIGHTINGS_SQL}, {_CURRENT},
+kept AS (SELECT location, CAST(last_price_usd AS DOUBLE) / lease_years AS per_year FROM current
+  WHERE section_ord = 0 AND property_type = 'villa' AND sale_type = 'leasehold' AND lease_years > 0 AND {_PRICED})
+SELECT location, count(*) AS listings, min(per_year) AS min_per_year, median(per_year) AS median_per_year,
+       max(per_year) AS max_per_year FROM kept GROUP BY location"""
+
+TENURE_MIX_BY_LOCATION_SQL = f"""WITH {SIGHTINGS_SQL}, {_CURRENT},
+kept AS (SELECT location, CASE WHEN lower(sale_type) IN ('leasehold', 'freehold') THEN lower(sale_type)
+  ELSE 'other' END AS tenure FROM current WHERE section_ord IN (0, 2)),
+c AS (SELECT location, tenure, count(*) AS listings FROM kept GROUP BY location, tenure)
+SELECT location, tenure, listings, listings / sum(listings) OVER (PARTITION BY location) AS share FROM c"""
+
+TOP_PRICE_DROPS_SQL = f"""WITH {SIGHTINGS_SQL},
+kept AS (SELECT * FROM sightings WHERE {_PRICED}),
+per AS (SELECT code, arg_min(last_price_usd, run_ts) AS first_price_usd,
+  arg_max(last_price_usd, run_ts) AS latest_price_usd FROM kept GROUP BY code),
+d AS (SELECT *, (first_price_usd - latest_price_usd) * 100.0 / first_price_usd AS drop_pct FROM per
+  WHERE first_price_usd > latest_price_usd)
+SELECT CAST(row_number() OVER (ORDER BY drop_pct DESC, code) AS INTEGER) AS rank, code, first_price_usd,
+       latest_price_usd, drop_pct FROM d ORDER BY drop_pct DESC, code LIMIT 20"""
+
+MOST_EXPENSIVE_PER_LOCATION_SQL = f"""WITH {SIGHTINGS_SQL}, {_CURRENT},
+r AS (SELECT location, CAST(row_number() OVER (PARTITION BY location ORDER BY last_price_usd DESC, code)
+  AS INTEGER) AS rank, code, property_type, last_price_usd FROM current WHERE listed = 'Listed' AND {_PRICED})
+SELECT * FROM r WHERE rank <= 5"""
+
+_FX = f"""{SIGHTINGS_SQL}, pairs AS (SELECT run_ts, code, CAST(last_price_idr AS DOUBLE) / last_price_usd AS ratio
+  FROM sightings WHERE last_price_usd > 0 AND last_price_idr > 0 AND payment_period_usd = 'one time'
+  AND payment_period_idr = 'one time'),
+rates AS (SELECT run_ts, count(*) AS pairs, min(ratio) AS min_rate, median(ratio) AS median_rate,
+  max(ratio) AS max_rate FROM pairs GROUP BY run_ts)"""
+
+IMPLIED_FX_RATE_PER_RUN_SQL = f"WITH {_FX} SELECT * FROM rates"
+
+FX_OUTLIER_LISTINGS_SQL = f"""WITH {_FX}
+SELECT p.run_ts, p.code, p.ratio, r.median_rate, p.ratio / r.median_rate - 1 AS deviation
+FROM pairs p JOIN rates r USING (run_ts) WHERE abs(p.ratio / r.median_rate - 1) > 0.2"""
+
+PRICE_OUTLIERS_BY_LOCATION_SQL = f"""WITH {SIGHTINGS_SQL}, {_CURRENT},
+kept AS (SELECT code, location, property_type, last_price_usd, ln(last_price_usd) AS x FROM current
+  WHERE listed = 'Listed' AND {_PRICED}),
+g AS (SELECT location, property_type, median(x) AS med FROM kept GROUP BY location, property_type
+  HAVING count(*) >= 5),
+d AS (SELECT k.*, g.med, abs(k.x - g.med) AS absdev FROM kept k JOIN g
+  ON k.location IS NOT DISTINCT FROM g.location AND k.property_type IS NOT DISTINCT FROM g.property_type),
+m AS (SELECT location, property_type, median(absdev) AS mad FROM d GROUP BY location, property_type),
+z AS (SELECT d.code, d.location, d.property_type, d.last_price_usd, (d.x - d.med) / (1.4826 * m.mad) AS z
+  FROM d JOIN m ON d.location IS NOT DISTINCT FROM m.location
+  AND d.property_type IS NOT DISTINCT FROM m.property_type WHERE m.mad > 0)
+SELECT * FROM z WHERE abs(z) > 3.5"""
+
+RENT_TO_PRICE_RATIO_SQL = f"""WITH {SIGHTINGS_SQL}, {_CURRENT},
+rents AS (SELECT location, count(*) AS rents,
+  median(CASE WHEN payment_period_usd = 'month' THEN last_price_usd * 12.0 ELSE CAST(last_price_usd AS DOUBLE) END)
+  AS median_annual_rent FROM current WHERE listed = 'Listed' AND section_ord = 1 AND last_price_usd > 0
+  AND payment_period_usd IN ('month', 'year') GROUP BY location),
+sales AS (SELECT location, count(*) AS sales, median(CAST(last_price_usd AS DOUBLE)) AS median_sale_price
+  FROM current WHERE listed = 'Listed' AND section_ord = 0 AND {_PRICED} GROUP BY location)
+SELECT r.location, r.rents, s.sales, r.median_annual_rent, s.median_sale_price,
+       r.median_annual_rent / s.median_sale_price AS gross_yield
+FROM rents r JOIN sales s ON r.location IS NOT DISTINCT FROM s.location"""
+
+MONTHLY_PRICE_INDEX_SQL = f"""WITH {SIGHTINGS_SQL},
+kept AS (SELECT * FROM sightings WHERE {_PRICED}), {_MONTHLY},
+m AS (SELECT month, property_type, count(*) AS listings, median(CAST(last_price_usd AS DOUBLE)) AS median_usd
+  FROM monthly GROUP BY month, property_type)
+SELECT month, property_type, listings, median_usd,
+       100.0 * median_usd / first_value(median_usd) OVER (PARTITION BY property_type ORDER BY month) AS price_index
+FROM m"""
