@@ -268,8 +268,8 @@ marked AS (SELECT code, run_ts, last_price_usd, last_price_idr, payment_period_u
   FROM sightings WINDOW w AS (PARTITION BY code ORDER BY run_ts)),
 numbered AS (SELECT *, sum(start_) OVER (PARTITION BY code ORDER BY run_ts) AS version_ FROM marked),
 versions AS (SELECT code, version_, min(run_ts) AS valid_from, max(run_ts) AS last_seen, count(*) AS sightings,
-  arg_min(last_price_usd, run_ts) AS last_price_usd, arg_min(last_price_idr, run_ts) AS last_price_idr,
-  arg_min(payment_period_usd, run_ts) AS payment_period_usd, arg_min(listed, run_ts) AS listed
+  arg_min_null(last_price_usd, run_ts) AS last_price_usd, arg_min_null(last_price_idr, run_ts) AS last_price_idr,
+  arg_min_null(payment_period_usd, run_ts) AS payment_period_usd, arg_min_null(listed, run_ts) AS listed
   FROM numbered GROUP BY code, version_)
 SELECT code, valid_from, lead(valid_from) OVER (PARTITION BY code ORDER BY valid_from) AS valid_to, last_seen,
        sightings, last_price_usd, last_price_idr, payment_period_usd, listed FROM versions"""
@@ -295,7 +295,7 @@ s AS (SELECT x.*, c.run_idx FROM sightings x JOIN cal c USING (run_ts)),
 isl AS (SELECT *, run_idx - row_number() OVER (PARTITION BY code ORDER BY run_idx) AS island_ FROM s),
 ep AS (SELECT code, island_, min(run_ts) AS start_run, max(run_ts) AS end_run, min(run_idx) AS start_idx,
   max(run_idx) AS end_idx, count(*) AS runs, count(*) FILTER (WHERE listed = 'Unlisted') AS unlisted_runs,
-  arg_min(last_price_usd, run_idx) AS start_price, arg_max(last_price_usd, run_idx) AS end_price
+  arg_min_null(last_price_usd, run_idx) AS start_price, arg_max_null(last_price_usd, run_idx) AS end_price
   FROM isl GROUP BY code, island_),
 episodes AS (SELECT *, CAST(row_number() OVER (PARTITION BY code ORDER BY start_idx) AS INTEGER) AS episode_no FROM ep)"""
 
