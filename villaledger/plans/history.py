@@ -257,3 +257,16 @@ SELECT {", ".join(cols)} FROM n FULL OUTER JOIN first_sheet o ON n.code = o.code
 REPLAY_HISTORY_RUNS_SQL = _replay_sql()
 BACKUP_HISTORY_SQL = (f"SELECT *, CAST({LATEST_RUN_SQL} AS DATE) AS backup_date "
                       f"FROM ({REPLAY_HISTORY_RUNS_SQL})")
+
+
+def export_history_report(spark: SparkSession, root: str) -> DataFrame:
+    """The replayed history as the sheet shows it: 23 columns under their display
+    headers in sheet order (newest first seen first), dates as text and every
+    null as ``Unlisted``.  Written as CSV with a header row; returned as read back."""
+    from villaledger.sinks import report
+
+    rl = read_table(spark, root, "run_listings")
+    hist = H.replay_runs(rl, typed_history(spark, root), latest_run(rl))
+    out = job_dir(spark, root, "report")
+    report.export_report(hist, out)
+    return spark.read.options(**report.CSV_OPTIONS).schema(report.REPORT_SCHEMA).csv(out)
