@@ -84,6 +84,16 @@ class Element:
                 continue
             yield e
 
+    def class_index(self) -> dict[str, list[Element]]:
+        """Descendant elements by class token, each list in document order (one traversal)."""
+        index: dict[str, list[Element]] = {}
+        for e in self.iter():
+            cls = e.attrs.get("class")
+            if cls:
+                for token in set(cls.split()):
+                    index.setdefault(token, []).append(e)
+        return index
+
     def find(self, tag: str | None = None, classes: tuple[str, ...] = (), id_: str | None = None):
         return next(self.find_all(tag, classes, id_), None)
 

@@ -23,28 +23,35 @@ PAGE_ITEM_CLASS = "page-item"
 POOL_FACILITY = "\npoolPool"
 
 
-def _texts(root: Element, cls: str) -> list[str]:
-    return [e.text.strip() for e in root.find_all(classes=(cls,))]
+def _with_classes(index: dict[str, list[Element]], *tokens: str) -> list[Element]:
+    """Elements carrying every class token, in document order."""
+    first, *rest = tokens
+    return [e for e in index.get(first, []) if all(t in e.classes for t in rest)]
+
+
+def _texts(index: dict[str, list[Element]], cls: str) -> list[str]:
+    return [e.text.strip() for e in index.get(cls, [])]
 
 
 def detail_fragments(html: str | None) -> dict[str, list[str]]:
     """The seven ordered lists of element text the listing rules read."""
     root = parse(html)
+    index = root.class_index()
     description = [p.text.strip()
-                   for row in root.find_all(classes=DESCRIPTION_ROW_CLASSES)
+                   for row in _with_classes(index, *DESCRIPTION_ROW_CLASSES)
                    for p in row.find_all("p")]
     rooms = [node_text(child).strip()
-             for e in root.find_all(classes=(AVAILABLE_CLASS,))
+             for e in index.get(AVAILABLE_CLASS, [])
              for child in e.children]
     facilities = [p.text
-                  for box in root.find_all(classes=(FACILITIES_CLASS,))
+                  for box in index.get(FACILITIES_CLASS, [])
                   for p in box.find_all("p")
                   if AVAILABLE_CLASS in p.markup()]
     return {
-        "names": _texts(root, NAME_CLASS),
-        "codes": _texts(root, CODE_CLASS),
-        "prices": _texts(root, PRICE_CLASS),
-        "summary": _texts(root, SUMMARY_CLASS),
+        "names": _texts(index, NAME_CLASS),
+        "codes": _texts(index, CODE_CLASS),
+        "prices": _texts(index, PRICE_CLASS),
+        "summary": _texts(index, SUMMARY_CLASS),
         "description": description,
         "rooms": rooms,
         "facilities": facilities,

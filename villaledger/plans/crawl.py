@@ -22,6 +22,7 @@ from villaledger.operators.history import ntz
 from villaledger.operators.keys import first_per_key
 from villaledger.operators.pages import container_links_udf, page_count, spread, with_fragments, with_index_page
 from villaledger.plans.common import job_dir, parse_ts
+from villaledger.session import materialize
 from villaledger.sources.tables import read_table
 
 MAX_SECTIONS = 1000
@@ -41,9 +42,11 @@ def section_literals(sections: DataFrame):
 
 
 def index_pages(captures: DataFrame) -> DataFrame:
-    """Parsed index captures, one per (run_ts, url): the lowest attempt."""
+    """Parsed index captures, one per (run_ts, url): the lowest attempt.
+
+    Materialised once: pagination and card links feed several branches."""
     idx = captures.filter(F.col("kind") == "index").select("run_ts", "url", "attempt", "captured_at", "html")
-    return first_per_key(with_index_page(idx), ["run_ts", "url"], ["attempt", "captured_at"])
+    return materialize(first_per_key(with_index_page(idx), ["run_ts", "url"], ["attempt", "captured_at"]))
 
 
 def run_sections(captures: DataFrame, sections: DataFrame) -> DataFrame:
@@ -71,10 +74,11 @@ def page_plan(lp: DataFrame, pages: DataFrame) -> DataFrame:
                .withColumn("has_capture", F.coalesce("has_capture", F.lit(False)))
 
 
-def discover_links(captures: DataFrame, sections: DataFrame) -> tuple[DataFrame, DataFrame]:
+def discover_links(captures: DataFrame, sections: DataFrame,
+                   pages: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(links, problems).  A run-section whose pagination is unreadable, or with
     an index page missing, yields no links and one problem row per cause."""
-    pages = index_pages(captures)
+    pages = index_pages(captures) if pages is None else pages
     lp = last_pages(captures, sections, pages)
     plan = page_plan(lp, pages)
     unreadable = lp.filter(F.col("last_page").isNull()).select(
@@ -102,12 +106,13 @@ def detail_fragments(captures: DataFrame) -> DataFrame:
     detail = captures.filter(F.col("kind") == "detail") \
                      .select(*C.DETAIL_KEY, "final_url", "captured_at", "html")
     parsed = with_fragments(detail)
-    return first_per_key(parsed, C.DETAIL_KEY, ["captured_at", "final_url"]).drop("captured_at")
+    return materialize(first_per_key(parsed, C.DETAIL_KEY, ["captured_at", "final_url"]).drop("captured_at"))
 
 
 def build_all(captures: DataFrame, sections: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(built rows: one per link row and branch with listing or reject, link problems)."""
     links, problems = discover_links(captures, sections)
+    links, problems = materialize(links), materialize(problems)
     pairs = C.pair_renderings(detail_fragments(captures))
     return A.build(links, pairs), problems
 

@@ -40,6 +40,8 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
@@ -48,3 +50,14 @@ def work_dir(spark: SparkSession) -> str:
     spark.sparkContext.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
     return folder
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used after expensive steps (HTML parsing) whose result feeds several
+    branches of a plan, so the step neither repeats nor has to be recomputed
+    from the raw pages when an executor is lost.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
