@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from villaledger.operators.keys import first_per_key, sightings
+from villaledger.operators.keys import first_per_key
 from villaledger.schema import CRAWL_ORDER, HISTORY_COLUMNS, LISTING_COLUMNS
 
 UNLISTED = "Unlisted"
@@ -135,8 +135,8 @@ def with_seq(history: DataFrame) -> DataFrame:
     return history.withColumn("seq", F.lit(0).cast("bigint"))
 
 
-def replay_runs(run_listings: DataFrame, prev: DataFrame, last_run: dt.datetime | str | None,
-                order: list[str] = CRAWL_ORDER) -> DataFrame:
+def replay_runs(run_listings: DataFrame, prev: DataFrame, last_run: dt.datetime | str | Column | None,
+                order: list[str] = CRAWL_ORDER, by: list[str] = ()) -> DataFrame:
     """Merge every run of ``run_listings`` into ``prev`` in time order, in closed form.
 
     Merging runs one at a time is a fold, but its result has a direct
@@ -152,30 +152,43 @@ def replay_runs(run_listings: DataFrame, prev: DataFrame, last_run: dt.datetime
 
     ``last_run`` is the latest run_ts of ``run_listings`` (None for no runs,
     which returns ``prev``'s first row per code unchanged); ``order`` is the
-    crawl order that picks a code's first card within a run.
+    crawl order that picks a code's first card within a run.  ``by`` names
+    columns present on both inputs that split the replay into independent
+    histories (for example one per published version); ``last_run`` may then
+    be a column of ``run_listings``' rows.
     """
-    old = first_per_key(prev.select(*HISTORY_COLUMNS, "seq"), ["code"], ["seq"])
+    by = list(by)
+    old = first_per_key(prev.select(*by, *HISTORY_COLUMNS, "seq"), [*by, "code"], ["seq"])
     if last_run is None:
-        return old.select(*HISTORY_COLUMNS)
-    seen = sightings(run_listings.select("run_ts", *order, *LISTING_COLUMNS), order)
+        return old.select(*by, *HISTORY_COLUMNS)
+    extra = [last_run.alias("_last_of")] if isinstance(last_run, Column) else []
+    rows = run_listings.select(*by, "run_ts", *order, *LISTING_COLUMNS, *extra)
+    seen = first_per_key(rows, [*by, "run_ts", "code"], list(order))
     others = [c for c in LISTING_COLUMNS if c != "code"]
-    per_code = seen.groupBy("code").agg(
+    per_code = seen.groupBy(*by, "code").agg(
         F.min("run_ts").alias("_first_run"),
         F.max(F.struct(F.col("run_ts").alias("_r"), F.struct(*others).alias("_row"))).alias("_latest"),
         F.min_by("last_price_usd", F.when(F.col("last_price_usd").isNotNull(), F.col("run_ts")))
          .alias("_first_usd"),
         F.min_by("last_price_idr", F.when(F.col("last_price_idr").isNotNull(), F.col("run_ts")))
          .alias("_first_idr"),
+        *([F.max("_last_of").alias("_last_of")] if extra else []),
     )
     n = per_code.select(
+        *[F.col(b).alias(f"n_{b}") for b in by],
         F.col("code").alias("n_code"), "_first_run", "_first_usd", "_first_idr",
         F.col("_latest._r").alias("_last_run"),
         *[F.col(f"_latest._row.{c}").alias(f"n_{c}") for c in others],
+        *([F.col("_last_of")] if extra else []),
         F.lit(True).alias("_in_new"))
-    o = old.select(*[F.col(c).alias(f"o_{c}") for c in HISTORY_COLUMNS])
-    j = n.join(o, F.col("n_code") == F.col("o_code"), "full_outer")
+    o = old.select(*[F.col(b).alias(f"o_{b}") for b in by], *[F.col(c).alias(f"o_{c}") for c in HISTORY_COLUMNS])
+    cond = F.col("n_code") == F.col("o_code")
+    for b in by:
+        cond = cond & (F.col(f"n_{b}") == F.col(f"o_{b}"))
+    j = n.join(o, cond, "full_outer")
     in_new = F.coalesce(F.col("_in_new"), F.lit(False))
-    on_last = in_new & (F.col("_last_run") == ntz(last_run))
+    last = F.col("_last_of") if extra else ntz(last_run)
+    on_last = in_new & (F.col("_last_run") == last)
 
     def pick(c: str) -> Column:
         if c == "code":
@@ -195,7 +208,8 @@ def replay_runs(run_listings: DataFrame, prev: DataFrame, last_run: dt.datetime
                     .otherwise(F.col("o_original_price_idr"))
         return F.when(in_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}"))
 
-    return j.select(*[pick(c).alias(c) for c in HISTORY_COLUMNS])
+    return j.select(*[F.coalesce(F.col(f"n_{b}"), F.col(f"o_{b}")).alias(b) for b in by],
+                    *[pick(c).alias(c) for c in HISTORY_COLUMNS])
 
 
 def order_history(history: DataFrame) -> DataFrame:

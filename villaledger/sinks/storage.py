@@ -61,6 +61,26 @@ def publish_history(spark: SparkSession, history: DataFrame, root: str, run_ts:
     return spark.read.parquet(target)
 
 
+def publish_versions(spark: SparkSession, histories: DataFrame, root: str, version_col: str,
+                     versions: list[dt.datetime]) -> list[str]:
+    """Publish several complete versions in one job: one per run time in
+    ``versions``, the rows of each carrying it in ``version_col``.  The write
+    commits all folders at once; each folder's success marker is added after
+    the commit, so a reader never sees a version before all of it is there."""
+    partition = VERSION_PREFIX.rstrip("=")
+    stamped = histories.withColumn(partition, F.date_format(F.col(version_col), "yyyyMMddHHmmss")) \
+                       .drop(version_col)
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(root)
+    paths = []
+    for run_ts in sorted(versions):
+        folder = f"{root.rstrip('/')}/{version_name(run_ts)}"
+        marker, fs = _hadoop_path(spark, f"{folder}/_SUCCESS")
+        if not fs.exists(marker):
+            fs.create(marker, True).close()
+        paths.append(folder)
+    return paths
+
+
 def read_history_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
