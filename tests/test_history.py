@@ -124,3 +124,19 @@ def test_closed_form_replay_matches_fold(spark, data_dir, folder):
     bad = [(code, c, got[code][c], expected[code].get(c)) for code in got for c in cols
            if not (got[code][c] == expected[code].get(c) or (got[code][c] is None and expected[code].get(c) is None))]
     assert bad[:5] == []
+
+
+def test_version_diff_kinds(spark):
+    prev_rows = run_rows(spark, D1, [("A", 100, False), ("B", 200, False), ("C", 300, True), ("D", 400, False)])
+    a = H.init_history(prev_rows, D1)
+    new = run_rows(spark, D2, [("A", 100, False), ("B", 210, False), ("C", 300, False), ("E", 50, False)])
+    b = H.merge_history(new, H.with_seq(a), D2)
+    got = {r["code"]: (r["change"], r["old_price_usd"], r["new_price_usd"], r["old_listed"], r["new_listed"])
+           for r in jobs.diff_histories(a, b).collect()}
+    assert got == {
+        "A": ("updated", 100, 100, "Listed", "Listed"),
+        "B": ("price", 200, 210, "Listed", "Listed"),
+        "C": ("relisted", 300, 300, "Unlisted", "Listed"),
+        "D": ("unlisted", 400, 400, "Listed", "Unlisted"),
+        "E": ("added", None, 50, None, "Listed"),
+    }

@@ -17,6 +17,7 @@ from villaledger.operators import history as H
 from villaledger.operators.keys import first_per_key
 from villaledger.plans.common import LATEST_RUN_SQL, SIGHTINGS_SQL, earliest_run, job_dir, latest_run, parse_ts
 from villaledger.schema import CRAWL_ORDER, HISTORY_COLUMNS
+from villaledger.session import materialize
 from villaledger.sinks import storage
 from villaledger.sources import sheet as S
 from villaledger.sources.tables import read_table
@@ -125,7 +126,8 @@ def history_version_diff(spark: SparkSession, root: str, run_ts: dt.datetime | s
     rl = read_table(spark, root, "run_listings")
     r = parse_ts(run_ts) or latest_run(rl)
     before = rl.filter(F.col("run_ts") < H.ntz(r))
-    a = H.replay_runs(before, typed_history(spark, root), latest_run(before))
+    # The earlier history is both the merge's input and the diff's left side: computed once.
+    a = materialize(H.replay_runs(before, typed_history(spark, root), latest_run(before)))
     b = H.merge_history(_run_rows(rl, r), H.with_seq(a), r)
     return diff_histories(a, b)
 

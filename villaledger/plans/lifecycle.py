@@ -197,7 +197,13 @@ def days_on_market(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_turnover_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: listings new, returning, continuing and gone against the previous run."""
+    """Per run: listings new, returning, continuing and gone against the previous run.
+
+    One window pass over each code's sightings finds its previous and next
+    run; each sighting then counts toward its own run and, when the code is
+    missing from the next run, toward that run's ``gone``.  A single grouped
+    count produces every column.
+    """
     rl = _run_listings(spark, root)
     cal = run_calendar(rl)
     s = sightings(rl.select("run_ts", *CRAWL_ORDER, "code", "listed")).join(cal, "run_ts")
@@ -212,18 +218,23 @@ def run_turnover_counts(spark: SparkSession, root: str) -> DataFrame:
                        F.lead("run_idx").over(w).alias("_next_idx"),
                        F.coalesce("_in_sheet", F.lit(False)).alias("_in_sheet")))
     known = F.col("_prev_idx").isNotNull() | F.col("_in_sheet")
-    continuing = F.col("_prev_idx") == F.col("run_idx") - 1
-    per_run = marked.groupBy("run_idx").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.sum(F.when(~known, 1).otherwise(0)).alias("new_codes"),
-        F.sum(F.when(known & ~F.coalesce(continuing, F.lit(False)), 1).otherwise(0)).alias("returning"),
-        F.sum(F.when(continuing, 1).otherwise(0)).alias("continuing"),
-        F.sum(F.when(F.col("listed") == "Unlisted", 1).otherwise(0)).alias("unlisted"))
-    gone = (marked.filter(F.col("_next_idx").isNull() | (F.col("_next_idx") != F.col("run_idx") + 1))
-                  .groupBy((F.col("run_idx") + 1).alias("run_idx")).agg(F.count(F.lit(1)).alias("gone")))
-    out = per_run.join(gone, "run_idx", "left").join(cal, "run_idx").filter(F.col("run_idx") > 0)
-    return out.select("run_ts", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                  for c in ("listings", "new_codes", "returning", "continuing", "gone", "unlisted")])
+    continuing = F.coalesce(F.col("_prev_idx") == F.col("run_idx") - 1, F.lit(False))
+    leaves = F.col("_next_idx").isNull() | (F.col("_next_idx") != F.col("run_idx") + 1)
+
+    def flag(c) -> F.Column:
+        return F.when(c, 1).otherwise(0)
+
+    own = F.struct(F.col("run_idx").alias("idx"), F.lit(1).alias("listings"), flag(~known).alias("new_codes"),
+                   flag(known & ~continuing).alias("returning"), flag(continuing).alias("continuing"),
+                   F.lit(0).alias("gone"), flag(F.col("listed") == "Unlisted").alias("unlisted"))
+    next_run = F.struct((F.col("run_idx") + 1).alias("idx"), *[F.lit(0).alias(c) for c in
+                        ("listings", "new_codes", "returning", "continuing")],
+                        F.lit(1).alias("gone"), F.lit(0).alias("unlisted"))
+    parts = marked.select(F.explode(F.when(leaves, F.array(own, next_run)).otherwise(F.array(own))).alias("p"))
+    counts = ["listings", "new_codes", "returning", "continuing", "gone", "unlisted"]
+    per_run = parts.groupBy(F.col("p.idx").alias("run_idx")).agg(
+        *[F.sum(f"p.{c}").cast("bigint").alias(c) for c in counts])
+    return per_run.join(cal, "run_idx").filter(F.col("run_idx") > 0).select("run_ts", *counts)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------
