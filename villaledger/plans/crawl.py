@@ -399,3 +399,91 @@ def built_listings_for_run(captures: DataFrame, sections: DataFrame, run_ts: dt.
     """(built rows, link problems) of one run of captures; the run filter reaches the scan."""
     one = captures.filter(F.col("run_ts") == ntz(parse_ts(run_ts)))
     return build_all(one, sections)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+# Independent of the HTML parser: these read the site's index page template with
+# regular expressions (pagination items, cards that open with their link).
+
+LATE_CAPTURES_SQL = """WITH loads AS (SELECT DISTINCT run_ts, kind, url, currency, attempt, captured_at FROM captures)
+SELECT run_ts, kind, count(*) AS captures,
+       count(*) FILTER (WHERE date_diff('second', run_ts, captured_at) > 7200) AS late,
+       max(date_diff('second', run_ts, captured_at)) AS max_delay_seconds
+FROM loads GROUP BY run_ts, kind"""
+
+FLAG_REDIRECTED_CAPTURES_SQL = """SELECT DISTINCT run_ts, url, attempt, currency, final_url,
+       CASE WHEN final_url <> url THEN 'Unlisted' ELSE 'Listed' END AS listed
+FROM captures WHERE kind = 'detail'"""
+
+_INDEX_PAGES = """idx AS (SELECT * EXCLUDE (rn_) FROM (SELECT run_ts, url, html,
+  row_number() OVER (PARTITION BY run_ts, url ORDER BY attempt, captured_at) AS rn_
+  FROM captures WHERE kind = 'index') WHERE rn_ = 1),
+bare AS (SELECT i.run_ts, s.section_ord, s.section_url,
+  regexp_extract_all(regexp_extract(i.html, '(?s)<ul id="pagination">(.*?)</ul>', 1),
+    '<li class="(?:[^"]* )?page-item(?: [^"]*)?">([^<]*)</li>', 1) AS items
+  FROM idx i JOIN sections s ON i.url = s.section_url),
+last_pages AS (SELECT run_ts, section_ord, section_url,
+  CASE WHEN len(items) >= 2 AND regexp_full_match(trim(items[-2]), '[0-9]+')
+       THEN TRY_CAST(trim(items[-2]) AS INTEGER) END AS last_page FROM bare),
+plan AS (SELECT l.run_ts, l.section_ord, l.section_url, CAST(p.page_no AS INTEGER) AS page_no,
+  l.section_url || '?page=' || CAST(p.page_no AS VARCHAR) AS page_url
+  FROM last_pages l, LATERAL (SELECT unnest(generate_series(1, l.last_page - 1)) AS page_no) p
+  WHERE l.last_page >= 2),
+planned AS (SELECT p.*, i.url IS NOT NULL AS has_capture FROM plan p LEFT JOIN idx i
+  ON i.run_ts = p.run_ts AND i.url = p.page_url),
+runs AS (SELECT DISTINCT run_ts FROM captures),
+bad AS (SELECT r.run_ts, s.section_ord FROM runs r CROSS JOIN sections s
+  WHERE NOT EXISTS (SELECT 1 FROM last_pages l WHERE l.run_ts = r.run_ts AND l.section_ord = s.section_ord
+                    AND l.last_page IS NOT NULL)
+  UNION SELECT run_ts, section_ord FROM planned WHERE NOT has_capture),
+boxes AS (SELECT p.run_ts, p.section_ord, p.section_url, p.page_no,
+  regexp_extract(i.html, '(?s)<div id="box">(.*)</div>\\s*<ul id="pagination">', 1) AS box
+  FROM planned p JOIN idx i ON i.run_ts = p.run_ts AND i.url = p.page_url
+  WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.run_ts = p.run_ts AND b.section_ord = p.section_ord)),
+cards AS (SELECT run_ts, section_ord, section_url, page_no,
+  unnest(regexp_extract_all(box, '<div class="([^"]*)"><a href="([^"]*)"', 1)) AS cls,
+  unnest(regexp_extract_all(box, '<div class="([^"]*)"><a href="([^"]*)"', 2)) AS href,
+  generate_subscripts(regexp_extract_all(box, '<div class="([^"]*)"><a href="([^"]*)"', 1), 1) AS i
+  FROM boxes),
+links AS (SELECT run_ts, section_ord, section_url, page_no,
+  CAST(row_number() OVER (PARTITION BY run_ts, section_ord, page_no ORDER BY i) - 1 AS INTEGER) AS link_pos,
+  replace(href, '&amp;', '&') AS url
+  FROM cards WHERE list_has_all(string_split(cls, ' '), ['box', 'property-item']))"""
+
+SECTION_LAST_PAGES_SQL = f"WITH {_INDEX_PAGES} SELECT run_ts, section_ord, last_page FROM last_pages"
+
+INDEX_PAGE_PLAN_SQL = f"WITH {_INDEX_PAGES} SELECT run_ts, section_ord, page_no, page_url, has_capture FROM planned"
+
+DISCOVER_LISTING_LINKS_SQL = f"""WITH {_INDEX_PAGES}
+SELECT run_ts, section_ord, section_url, page_no, link_pos, url FROM links"""
+
+_DETAIL_LOADS = """loads AS (SELECT DISTINCT run_ts, url, currency, attempt, final_url FROM captures
+  WHERE kind = 'detail')"""
+
+LINKS_WITHOUT_CAPTURES_SQL = f"""WITH {_INDEX_PAGES}, {_DETAIL_LOADS},
+per_link AS (SELECT run_ts, url, list_sort(list(DISTINCT section_ord)) AS sections FROM links GROUP BY run_ts, url),
+have AS (SELECT run_ts, url, bool_or(currency = 'USD') AS usd, bool_or(currency = 'IDR') AS idr
+  FROM loads GROUP BY run_ts, url),
+j AS (SELECT p.run_ts, p.url, p.sections, coalesce(h.usd, false) AS usd, coalesce(h.idr, false) AS idr
+  FROM per_link p LEFT JOIN have h ON p.run_ts = h.run_ts AND p.url = h.url)
+SELECT run_ts, url, CASE WHEN NOT usd AND NOT idr THEN 'both' WHEN NOT usd THEN 'usd' ELSE 'idr' END AS missing,
+       sections FROM j WHERE NOT usd OR NOT idr"""
+
+ORPHAN_DETAIL_CAPTURES_SQL = f"""WITH {_INDEX_PAGES}, {_DETAIL_LOADS}
+SELECT run_ts, url, count(*) AS captures FROM loads l
+WHERE NOT EXISTS (SELECT 1 FROM links k WHERE k.run_ts = l.run_ts AND k.url = l.url)
+GROUP BY run_ts, url"""
+
+REDIRECT_RATES_BY_SECTION_SQL = f"""WITH {_INDEX_PAGES}, {_DETAIL_LOADS},
+first_idr AS (SELECT run_ts, url, arg_min(final_url, attempt) AS final_url FROM loads WHERE currency = 'IDR'
+  GROUP BY run_ts, url),
+d AS (SELECT DISTINCT run_ts, section_ord, url FROM links),
+j AS (SELECT d.*, f.final_url FROM d LEFT JOIN first_idr f ON d.run_ts = f.run_ts AND d.url = f.url)
+SELECT run_ts, section_ord, count(*) AS links, count(final_url) AS captured,
+       count(*) FILTER (WHERE final_url <> url) AS redirected,
+       CASE WHEN count(final_url) > 0 THEN count(*) FILTER (WHERE final_url <> url) / count(final_url) END AS share
+FROM j GROUP BY run_ts, section_ord"""
+
+EXTRACT_LINKS_FROM_PAGES_SQL = """SELECT page_id, CAST(generate_subscripts(hrefs, 1) - 1 AS INTEGER) AS item_pos,
+       unnest(hrefs) AS href
+FROM (SELECT page_id, regexp_extract_all(html, '<li><a href="([^"]*)"', 1) AS hrefs FROM pages)"""
