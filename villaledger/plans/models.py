@@ -67,13 +67,17 @@ def sale_price_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, value double")
 
 
-UNLIST_FEATURES = ["log_price", "priced", "is_rent", "is_land", "is_unlisted", "age_days", "runs_so_far",
-                   "price_changes"]
+# Per-sighting features; cumulative counts enter as rates per run seen, so the
+# features of later runs stay in the range the model was trained on.
+UNLIST_FEATURES = ["log_price", "priced", "is_rent", "is_land", "is_unlisted", "gap_before",
+                   "price_change_rate", "return_rate"]
 
 
 def unlist_feature_table(run_listings: DataFrame, sheet: DataFrame, last_run, horizon_days: int = 30) -> DataFrame:
-    """Per sighting: features known at that run, and whether the code left the
-    market within ``horizon_days`` (label null when the horizon is not yet observed)."""
+    """Per sighting: features known at that run, and whether the listing left the
+    market within ``horizon_days``, leaving meaning its final disappearance (a
+    listing that misses a run and comes back has not left).  The label is null
+    when the horizon reaches past the last run."""
     cal = run_calendar(run_listings)
     s = sightings(run_listings.select("run_ts", *CRAWL_ORDER, "code", "listed", "last_price_usd",
                                       "property_type")).join(cal, "run_ts")
@@ -81,17 +85,20 @@ def unlist_feature_table(run_listings: DataFrame, sheet: DataFrame, last_run, ho
         .select("code", "first_scrape_ts")
     w = Window.partitionBy("code").orderBy("run_idx")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    changed = F.when(F.lag("last_price_usd").over(w).isNotNull()
-                     & (F.lag("last_price_usd").over(w) != F.col("last_price_usd")), 1).otherwise(0)
+    prev_price = F.lag("last_price_usd").over(w)
+    prev_idx = F.lag("run_idx").over(w)
     feat = (s.join(first_sheet, "code", "left")
-             .withColumn("_chg", changed)
-             .withColumn("_island", F.col("run_idx") - F.row_number().over(w))
+             .withColumn("_chg", F.when(prev_price.isNotNull() & (prev_price != F.col("last_price_usd")), 1)
+                         .otherwise(0))
+             .withColumn("_gap", F.coalesce(F.col("run_idx") - prev_idx - 1, F.lit(0)))
              .withColumn("_first", F.least(F.min("run_ts").over(upto), F.col("first_scrape_ts")))
              .withColumn("price_changes", F.sum("_chg").over(upto).cast("double"))
-             .withColumn("runs_so_far", F.row_number().over(w).cast("double")))
-    feat = feat.withColumn("_end_idx", F.max("run_idx").over(Window.partitionBy("code", "_island")))
-    leave = cal.select((F.col("run_idx") - 1).alias("_end_idx"), F.col("run_ts").alias("_leave_ts"))
-    feat = feat.join(leave, "_end_idx", "left").withColumn("_last_run", ntz(last_run))
+             .withColumn("returns_so_far", F.sum(F.when(F.col("_gap") > 0, 1).otherwise(0)).over(upto)
+                         .cast("double"))
+             .withColumn("runs_so_far", F.row_number().over(w).cast("double"))
+             .withColumn("_final_idx", F.max("run_idx").over(Window.partitionBy("code"))))
+    leave = cal.select((F.col("run_idx") - 1).alias("_final_idx"), F.col("run_ts").alias("_leave_ts"))
+    feat = feat.join(leave, "_final_idx", "left").withColumn("_last_run", ntz(last_run))
     horizon = F.col("run_ts") + F.expr(f"INTERVAL {horizon_days} DAYS")
     label = (F.when(horizon > F.col("_last_run"), F.lit(None).cast("double"))
               .when(F.col("_leave_ts").isNotNull() & (F.col("_leave_ts") <= horizon), 1.0).otherwise(0.0))
@@ -103,7 +110,10 @@ def unlist_feature_table(run_listings: DataFrame, sheet: DataFrame, last_run, ho
         F.when(F.col("section_ord") == 2, 1.0).otherwise(0.0).alias("is_land"),
         F.when(F.col("listed") == "Unlisted", 1.0).otherwise(0.0).alias("is_unlisted"),
         (F.timestamp_diff("SECOND", F.col("_first"), F.col("run_ts")) / 86400.0).alias("age_days"),
-        "runs_so_far", "price_changes", label.alias("label"))
+        "runs_so_far", F.col("_gap").cast("double").alias("gap_before"),
+        (F.col("price_changes") / F.col("runs_so_far")).alias("price_change_rate"),
+        (F.col("returns_so_far") / F.col("runs_so_far")).alias("return_rate"),
+        label.alias("label"))
 
 
 def time_to_unlist_model(spark: SparkSession, root: str, horizon_days: int = 30) -> DataFrame:
