@@ -487,3 +487,76 @@ FROM j GROUP BY run_ts, section_ord"""
 EXTRACT_LINKS_FROM_PAGES_SQL = """SELECT page_id, CAST(generate_subscripts(hrefs, 1) - 1 AS INTEGER) AS item_pos,
        unnest(hrefs) AS href
 FROM (SELECT page_id, regexp_extract_all(html, '<li><a href="([^"]*)"', 1) AS hrefs FROM pages)"""
+
+_DETAIL_BODIES = r"""detail AS (SELECT DISTINCT run_ts, url, currency, attempt, final_url,
+  regexp_replace(regexp_replace(html, '(?s)<script.*?</script>', '', 'g'), '(?s)<!--.*?-->', '', 'g') AS body
+  FROM captures WHERE kind = 'detail')"""
+_PRICE_TEXTS = r"""priced AS (SELECT *, CASE WHEN regexp_matches(body, '<div class="regular-price">')
+    THEN regexp_replace(regexp_extract(body, '(?s)<div class="regular-price">(.*?)</div>', 1), '^\s+|\s+$', '', 'g')
+  END AS raw FROM detail)"""
+_PAIRED = """paired AS (SELECT u.run_ts, u.url, u.attempt, u.raw AS raw_usd, i.raw AS raw_idr FROM priced u
+  JOIN priced i ON u.run_ts = i.run_ts AND u.url = i.url AND u.attempt = i.attempt
+  WHERE u.currency = 'USD' AND i.currency = 'IDR')"""
+_CLEAN_DETAIL = f"{_DETAIL_BODIES}, {_PRICE_TEXTS}, {_PAIRED}"
+
+
+def _amount_sql(text: str) -> str:
+    joined = f"list_aggregate(regexp_extract_all({text}, '[0-9.]+'), 'string_agg', '')"
+    return f"CASE WHEN regexp_full_match({joined}, '[0-9]+') THEN TRY_CAST({joined} AS BIGINT) END"
+
+
+def _price_rule_sql(rule: str, raw: str) -> tuple[str, str]:
+    """(amount, period) SQL of a price rule over text ``raw``; a null part means failure."""
+    if rule == "sale":
+        return _amount_sql(raw), "'one time'"
+    if rule == "rent":
+        source = f"CASE WHEN contains({raw}, chr(10)) THEN string_split({raw}, chr(10))[2] ELSE {raw} END"
+        period = f"regexp_replace(string_split({source}, '/')[2], '^\\s+|\\s+$', '', 'g')"
+        return _amount_sql(f"string_split({raw}, '/')[1]"), period
+    line0 = f"string_split({raw}, chr(10))[1]"
+    amount = (f"CASE WHEN contains({line0}, '/') THEN {_amount_sql(f'string_split({line0}, chr(47))[1]')} "
+              f"ELSE {_amount_sql(line0)} END")
+    period = f"CASE WHEN contains({line0}, '/') THEN string_split({line0}, '/')[2] ELSE 'one time' END"
+    return amount, period
+
+
+def _price_sql(branch: str, need_elements: bool) -> str:
+    cols = []
+    for cur in ("usd", "idr"):
+        amount, period = _price_rule_sql(branch, f"raw_{cur}")
+        ok = f"(({amount}) IS NOT NULL AND ({period}) IS NOT NULL)"
+        cols.append(f"CASE WHEN {ok} THEN {amount} ELSE 0 END AS last_price_{cur}")
+        cols.append(f"CASE WHEN {ok} THEN {period} ELSE 'on request' END AS payment_period_{cur}")
+    token = {"sale": "villas-for-sale", "rent": "villas-for-rent", "land": "land"}[branch]
+    where = "AND raw_usd IS NOT NULL AND raw_idr IS NOT NULL" if need_elements else ""
+    return (f"WITH {_INDEX_PAGES}, {_CLEAN_DETAIL} SELECT run_ts, url, attempt, raw_usd, raw_idr, "
+            + ", ".join(cols)
+            + f" FROM paired p WHERE EXISTS (SELECT 1 FROM links k WHERE k.run_ts = p.run_ts AND k.url = p.url "
+            f"AND contains(k.section_url, '{token}')) {where}")
+
+
+PARSE_SALE_PRICES_SQL = _price_sql("sale", need_elements=False)
+PARSE_RENT_PRICES_SQL = _price_sql("rent", need_elements=True)
+PARSE_LAND_PRICES_SQL = _price_sql("land", need_elements=True)
+
+PAIR_CURRENCY_RENDERINGS_SQL = f"""WITH {_DETAIL_BODIES}, {_PRICE_TEXTS}
+SELECT coalesce(u.run_ts, i.run_ts) AS run_ts, coalesce(u.url, i.url) AS url, coalesce(u.attempt, i.attempt) AS attempt,
+       u.url IS NOT NULL AS has_usd, i.url IS NOT NULL AS has_idr,
+       CASE WHEN i.url IS NULL THEN NULL WHEN i.final_url <> i.url THEN 'Unlisted' ELSE 'Listed' END AS listed,
+       u.raw AS usd_price_text, i.raw AS idr_price_text
+FROM (SELECT * FROM priced WHERE currency = 'USD') u
+FULL OUTER JOIN (SELECT * FROM priced WHERE currency = 'IDR') i
+  ON u.run_ts = i.run_ts AND u.url = i.url AND u.attempt = i.attempt"""
+
+FIRST_GOOD_ATTEMPT_SQL = f"""WITH {_DETAIL_BODIES},
+complete AS (SELECT run_ts, url, attempt, currency,
+  len(regexp_extract_all(body, 'class="name"')) >= 1 AND len(regexp_extract_all(body, 'class="code"')) >= 1
+  AND len(regexp_extract_all(body, 'class="colswidth20"')) >= 2 AS ok FROM detail),
+per_attempt AS (SELECT run_ts, url, attempt,
+  count(*) FILTER (WHERE ok AND currency IN ('USD', 'IDR')) = 2 AS good FROM complete GROUP BY run_ts, url, attempt)
+SELECT run_ts, url, CAST(min(attempt) FILTER (WHERE good AND attempt <= 21) AS INTEGER) AS good_attempt,
+       CAST(count(*) AS INTEGER) AS attempts_seen
+FROM per_attempt GROUP BY run_ts, url"""
+
+RETRY_ATTEMPT_STATS_SQL = f"""SELECT run_ts, good_attempt, count(*) AS links
+FROM ({FIRST_GOOD_ATTEMPT_SQL}) GROUP BY run_ts, good_attempt"""
