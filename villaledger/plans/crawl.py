@@ -514,8 +514,8 @@ def _price_rule_sql(rule: str, raw: str) -> tuple[str, str]:
         period = f"regexp_replace(string_split({source}, '/')[2], '^\\s+|\\s+$', '', 'g')"
         return _amount_sql(f"string_split({raw}, '/')[1]"), period
     line0 = f"string_split({raw}, chr(10))[1]"
-    amount = (f"CASE WHEN contains({line0}, '/') THEN {_amount_sql(f'string_split({line0}, chr(47))[1]')} "
-              f"ELSE {_amount_sql(line0)} END")
+    before_slash = f"string_split({line0}, '/')[1]"
+    amount = f"CASE WHEN contains({line0}, '/') THEN {_amount_sql(before_slash)} ELSE {_amount_sql(line0)} END"
     period = f"CASE WHEN contains({line0}, '/') THEN string_split({line0}, '/')[2] ELSE 'one time' END"
     return amount, period
 
@@ -560,3 +560,169 @@ FROM per_attempt GROUP BY run_ts, url"""
 
 RETRY_ATTEMPT_STATS_SQL = f"""SELECT run_ts, good_attempt, count(*) AS links
 FROM ({FIRST_GOOD_ATTEMPT_SQL}) GROUP BY run_ts, good_attempt"""
+
+# Element texts read with the detail template's regular expressions; text is
+# stripped of Unicode white space at both ends and its entities decoded.
+_WS = r"[\s\x{00A0}\x{0085}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}\x{001C}-\x{001F}]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _decode_sql(x: str) -> str:
+    return (f"replace(replace(replace(replace(replace({x}, '&hellip;', '…'), '&lt;', '<'), '&gt;', '>'), "
+            f"'&quot;', '\"'), '&amp;', '&')")
+
+
+def _texts_sql(body: str, pattern: str) -> str:
+    return (f"list_transform(regexp_extract_all({body}, '(?s){pattern}', 1), "
+            f"lambda t: {_strip_sql(_decode_sql('t'))})")
+
+
+_FRAGMENTS = f"""frag AS (SELECT run_ts, url, currency, attempt, final_url,
+  {_texts_sql('body', '<h1 class="name">(.*?)</h1>')} AS names,
+  {_texts_sql('body', '<span class="code">(.*?)</span>')} AS codes,
+  {_texts_sql('body', '<div class="regular-price">(.*?)</div>')} AS prices,
+  {_texts_sql('body', '<div class="colswidth20">(.*?)</div>')} AS summary,
+  flatten(list_transform(regexp_extract_all(body, '(?s)<div class="property-description-row flexbox">(.*?)</div>', 1),
+    lambda r: {_texts_sql('r', '<p>(.*?)</p>')})) AS description,
+  {_texts_sql("regexp_extract(body, '(?s)<div class=\"available\">(.*?)</div>', 1)", '<span>(.*?)</span>')} AS spans,
+  regexp_matches(body, '<p class="[^"]*available[^"]*">\\n<i>pool</i>Pool</p>') AS has_pool
+  FROM detail)"""
+
+
+def _line(x: str, i: int) -> str:
+    return f"string_split({x}, chr(10))[{i + 1}]"
+
+
+def _int_sql(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[0-9]+') THEN TRY_CAST({x} AS INTEGER) END"
+
+
+def _val_sql(i: int | str) -> str:
+    x = _strip_sql(_line(f"description[{i} + 1]", 1))
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({x} AS DOUBLE) END"
+
+
+_SALE_TYPE = f"(string_split({_line('summary[2]', 2)}, ' ')[1] || 'hold')"
+_LEASE_TEXT = f"string_split(string_split({_line('summary[2]', 3)}, '/ ')[2], ' y')[1]"
+_LEASE = (f"CASE WHEN {_SALE_TYPE} = 'leasehold' THEN {_int_sql(_strip_sql(_LEASE_TEXT))} "
+          f"WHEN {_SALE_TYPE} IS NOT NULL THEN 0 END")
+_LOCATION = ("CASE WHEN contains(string_split(summary[1], chr(10))[-1], '-') THEN 'Unknown' "
+             "ELSE string_split(summary[1], chr(10))[-1] END")
+_TENURE_OK = f"(summary[1] IS NOT NULL AND {_SALE_TYPE} IS NOT NULL AND ({_LEASE}) IS NOT NULL)"
+_BEDROOMS = _int_sql(_strip_sql(_line("spans[2]", 1)))
+_BATHROOMS = _int_sql(_strip_sql("spans[3]"))
+_HAS_YEAR = "coalesce(contains(description[6], 'Year Built'), false)"
+_SALE_YEAR = (f"CASE WHEN description[6] IS NULL THEN NULL WHEN {_HAS_YEAR} "
+              f"THEN string_split(description[6], ': ')[2] ELSE 'Unknown' END")
+_SALE_BUILDING = f"CASE WHEN {_HAS_YEAR} THEN {_val_sql(6)} ELSE {_val_sql(5)} END"
+_RAW_FURNISHING = _strip_sql(_line(f"description[CASE WHEN {_HAS_YEAR} THEN 8 ELSE 7 END]", 1))
+
+
+def _furnishing_sql(raw: str) -> str:
+    cases = " ".join(f"WHEN upper({raw}) IN ({', '.join(repr(s.upper()) for s in spellings)}) THEN '{value}'"
+                     for value, spellings in X.FURNISHING_SPELLINGS.items())
+    mapped = f"(CASE {cases} WHEN {raw} IS NULL THEN 'Unknown' ELSE {raw} END)"
+    return f"array_to_string(list_transform(string_split({mapped}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+
+
+_IDR_FRAGMENTS = f"""WITH {_DETAIL_BODIES}, {_FRAGMENTS}, idr AS (SELECT * FROM frag WHERE currency = 'IDR')"""
+
+PARSE_LOCATION_TENURE_SQL = f"""{_IDR_FRAGMENTS}
+SELECT run_ts, url, attempt, {_LOCATION} AS location, {_SALE_TYPE} AS sale_type,
+       CASE WHEN {_TENURE_OK} THEN {_LEASE} END AS lease_years, {_TENURE_OK} AS tenure_ok
+FROM idr WHERE len(summary) >= 2"""
+
+PARSE_ROOMS_AND_POOL_SQL = f"""{_IDR_FRAGMENTS}
+SELECT run_ts, url, attempt, {_BEDROOMS} AS bedrooms, {_BATHROOMS} AS bathrooms,
+       ({_BEDROOMS}) IS NOT NULL AND ({_BATHROOMS}) IS NOT NULL AS rooms_ok,
+       CASE WHEN has_pool THEN 'yes' ELSE 'no' END AS pool
+FROM idr"""
+
+NORMALIZE_FURNISHING_SQL = f"""WITH {_INDEX_PAGES}, {_DETAIL_BODIES}, {_FRAGMENTS}
+SELECT run_ts, url, attempt, {_RAW_FURNISHING} AS raw_furnishing, {_furnishing_sql(_RAW_FURNISHING)} AS furnished
+FROM frag f WHERE currency = 'IDR' AND EXISTS (SELECT 1 FROM links k WHERE k.run_ts = f.run_ts AND k.url = f.url
+  AND contains(k.section_url, 'villas-for-sale'))"""
+
+_BRANCH_LAND = f"CASE WHEN branch = 'sale' THEN {_val_sql(3)} WHEN branch = 'rent' THEN {_val_sql(3)} ELSE coalesce({_val_sql(3)}, 0.0) END"
+_BRANCH_BUILDING = (f"CASE WHEN branch = 'sale' THEN {_SALE_BUILDING} WHEN branch = 'rent' "
+                    f"THEN coalesce({_val_sql(4)}, {_val_sql(5)}) ELSE 0.0 END")
+
+_BRANCHES = """branches AS (SELECT *, unnest(list_filter([
+    CASE WHEN contains(section_url, 'villas-for-sale') THEN 'sale' END,
+    CASE WHEN contains(section_url, 'villas-for-rent') THEN 'rent' END,
+    CASE WHEN contains(section_url, 'land') THEN 'land' END], lambda b: b IS NOT NULL)) AS branch FROM links)"""
+
+PARSE_SIZES_AND_YEAR_SQL = f"""WITH {_INDEX_PAGES}, {_DETAIL_BODIES}, {_FRAGMENTS}, {_BRANCHES},
+rows_ AS (SELECT f.*, b.branch FROM frag f JOIN (SELECT DISTINCT run_ts, url, branch FROM branches) b
+  ON f.run_ts = b.run_ts AND f.url = b.url WHERE f.currency = 'IDR')
+SELECT run_ts, url, attempt, branch,
+       CASE WHEN branch = 'sale' THEN {_SALE_YEAR} ELSE 'Unknown' END AS year_built,
+       {_BRANCH_LAND} AS land_size_are, {_BRANCH_BUILDING} AS building_size_sqm,
+       ({_BRANCH_LAND}) IS NOT NULL AND ({_BRANCH_BUILDING}) IS NOT NULL AS sizes_ok
+FROM rows_"""
+
+
+def _build_sql() -> str:
+    prices = {}
+    for cur, raw in (("usd", "u_prices[1]"), ("idr", "prices[1]")):
+        parts = {}
+        for rule in ("sale", "rent", "land"):
+            amount, period = _price_rule_sql(rule, raw)
+            ok = f"(({amount}) IS NOT NULL AND ({period}) IS NOT NULL)"
+            parts[rule] = (f"CASE WHEN {ok} THEN {amount} ELSE 0 END", f"CASE WHEN {ok} THEN {period} ELSE 'on request' END")
+        prices[cur] = tuple(f"CASE branch WHEN 'sale' THEN {parts['sale'][k]} WHEN 'rent' THEN {parts['rent'][k]} "
+                            f"ELSE {parts['land'][k]} END" for k in (0, 1))
+    reason = (f"CASE WHEN names[1] IS NULL THEN 'title' WHEN codes[1] IS NULL THEN 'code' "
+              f"WHEN NOT {_TENURE_OK} THEN 'tenure' "
+              f"WHEN branch <> 'land' AND (({_BEDROOMS}) IS NULL OR ({_BATHROOMS}) IS NULL) THEN 'rooms' "
+              f"WHEN branch = 'sale' AND ({_SALE_YEAR}) IS NULL THEN 'year' "
+              f"WHEN branch <> 'land' AND (({_BRANCH_LAND}) IS NULL OR ({_BRANCH_BUILDING}) IS NULL) THEN 'size' "
+              f"WHEN branch <> 'sale' AND (u_prices[1] IS NULL OR prices[1] IS NULL) THEN 'price' END")
+    listing = f"""names[1] AS title, codes[1] AS code,
+      CASE WHEN final_url <> url THEN 'Unlisted' ELSE 'Listed' END AS listed,
+      {prices['usd'][0]} AS last_price_usd, {prices['usd'][1]} AS payment_period_usd,
+      {prices['idr'][0]} AS last_price_idr, {prices['idr'][1]} AS payment_period_idr,
+      {_LOCATION} AS location,
+      CASE WHEN branch = 'rent' THEN 'Unknown' ELSE {_SALE_TYPE} END AS sale_type,
+      CASE WHEN branch = 'rent' THEN 0 ELSE {_LEASE} END AS lease_years, url,
+      CASE WHEN branch = 'land' THEN 'land' ELSE 'villa' END AS property_type,
+      CASE WHEN branch = 'sale' THEN {_SALE_YEAR} ELSE 'Unknown' END AS year_built,
+      CASE WHEN branch = 'land' THEN 0 ELSE {_BEDROOMS} END AS bedrooms,
+      CASE WHEN branch = 'land' THEN 0 ELSE {_BATHROOMS} END AS bathrooms,
+      {_BRANCH_LAND} AS land_size_are, {_BRANCH_BUILDING} AS building_size_sqm,
+      CASE WHEN branch = 'land' THEN 'No' WHEN has_pool THEN 'yes' ELSE 'no' END AS pool,
+      CASE WHEN branch = 'sale' THEN {_furnishing_sql(_RAW_FURNISHING)} WHEN branch = 'rent' THEN 'Unknown'
+           ELSE 'Unfurnished' END AS furnished"""
+    return f"""WITH {_INDEX_PAGES}, {_DETAIL_BODIES}, {_FRAGMENTS}, {_BRANCHES},
+pairs AS (SELECT i.*, u.prices AS u_prices FROM frag i JOIN frag u ON i.run_ts = u.run_ts AND i.url = u.url
+  AND i.attempt = u.attempt WHERE i.currency = 'IDR' AND u.currency = 'USD' AND i.attempt <= 21),
+targets AS (SELECT DISTINCT run_ts, url, branch FROM branches),
+tried AS (SELECT p.*, t.branch FROM targets t JOIN pairs p ON p.run_ts = t.run_ts AND p.url = t.url),
+judged AS (SELECT run_ts, url AS page_url, branch, attempt, {reason} AS reason, {listing} FROM tried),
+outcome AS (SELECT run_ts, page_url AS url, branch, CAST(count(*) AS INTEGER) AS attempts,
+  arg_max(reason, attempt) AS last_reason, min(attempt) FILTER (WHERE reason IS NULL) AS good
+  FROM judged GROUP BY run_ts, page_url, branch),
+built AS (SELECT b.run_ts, b.section_ord, b.page_no, b.link_pos, b.url, b.branch,
+  coalesce(o.attempts, 0) AS attempts, o.good, coalesce(o.last_reason, 'no_capture') AS reject_reason
+  FROM branches b LEFT JOIN outcome o ON o.run_ts = b.run_ts AND o.url = b.url AND o.branch = b.branch)"""
+
+
+_BUILD = _build_sql()
+
+BUILD_RUN_LISTINGS_SQL = f"""{_BUILD}
+SELECT b.run_ts, b.section_ord, b.page_no, b.link_pos, {", ".join("j." + c for c in LISTING_OUTPUT[4:])}
+FROM built b JOIN judged j ON j.run_ts = b.run_ts AND j.page_url = b.url AND j.branch = b.branch
+  AND j.attempt = b.good"""
+
+LISTING_REJECTS_SQL = f"""{_BUILD}
+SELECT run_ts, section_ord, page_no, link_pos, url, branch, attempts, reject_reason FROM built WHERE good IS NULL"""
+
+REJECT_REASON_RATES_SQL = f"""{_BUILD},
+per AS (SELECT run_ts, section_ord, reject_reason, count(*) AS rejects FROM built WHERE good IS NULL
+  GROUP BY run_ts, section_ord, reject_reason),
+totals AS (SELECT run_ts, section_ord, count(*) AS links FROM links GROUP BY run_ts, section_ord)
+SELECT p.run_ts, p.section_ord, p.reject_reason, p.rejects, t.links, p.rejects / t.links AS share
+FROM per p JOIN totals t ON p.run_ts = t.run_ts AND p.section_ord = t.section_ord"""
