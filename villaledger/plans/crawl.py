@@ -726,3 +726,24 @@ per AS (SELECT run_ts, section_ord, reject_reason, count(*) AS rejects FROM buil
 totals AS (SELECT run_ts, section_ord, count(*) AS links FROM links GROUP BY run_ts, section_ord)
 SELECT p.run_ts, p.section_ord, p.reject_reason, p.rejects, t.links, p.rejects / t.links AS share
 FROM per p JOIN totals t ON p.run_ts = t.run_ts AND p.section_ord = t.section_ord"""
+
+
+def _node_texts_sql(inner: str) -> str:
+    """Texts of the direct child nodes of a flat element (text runs and simple tags)."""
+    tokens = f"regexp_extract_all({inner}, '<[a-z0-9]+>[^<]*</[a-z0-9]+>|[^<]+')"
+    untagged = "regexp_replace(t, '<[^>]+>', '', 'g')"
+    return f"list_transform({tokens}, lambda t: {_strip_sql(_decode_sql(untagged))})"
+
+
+EXTRACT_DETAIL_FRAGMENTS_SQL = f"""WITH {_DETAIL_BODIES}, {_FRAGMENTS},
+avail AS (SELECT run_ts, url, currency, attempt,
+  flatten(list_transform(regexp_extract_all(body, '(?s)<(?:div|p) class="available">(.*?)</(?:div|p)>', 1),
+    lambda el: {_node_texts_sql('el')})) AS rooms,
+  list_transform(list_filter(regexp_extract_all(regexp_extract(body, '(?s)<div class="flexbox-wrap">(.*?)</div>', 1),
+      '(?s)<p[^>]*>.*?</p>'), lambda p: contains(p, 'available')),
+    lambda p: {_decode_sql("regexp_replace(p, '<[^>]+>', '', 'g')")}) AS facilities
+  FROM detail)
+SELECT f.run_ts, f.url, f.currency, f.attempt, f.final_url, f.names, f.codes, f.prices, f.summary, f.description,
+       a.rooms, a.facilities
+FROM frag f JOIN avail a ON f.run_ts = a.run_ts AND f.url = a.url AND f.currency = a.currency
+  AND f.attempt = a.attempt"""
