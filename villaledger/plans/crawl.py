@@ -747,3 +747,12 @@ SELECT f.run_ts, f.url, f.currency, f.attempt, f.final_url, f.names, f.codes, f.
        a.rooms, a.facilities
 FROM frag f JOIN avail a ON f.run_ts = a.run_ts AND f.url = a.url AND f.currency = a.currency
   AND f.attempt = a.attempt"""
+
+INGEST_CAPTURES_SQL = """SELECT run_ts, kind, url, final_url, currency, attempt, captured_at, html FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_ts, kind, url, currency, attempt
+                               ORDER BY captured_at, html, final_url) AS rn_
+  FROM captures
+  WHERE run_ts IS NOT NULL AND kind IS NOT NULL AND url IS NOT NULL AND final_url IS NOT NULL
+    AND attempt IS NOT NULL AND captured_at IS NOT NULL AND html IS NOT NULL AND attempt >= 1
+    AND ((kind = 'index' AND currency IS NULL) OR (kind = 'detail' AND currency IN ('USD', 'IDR'))))
+WHERE rn_ = 1"""
