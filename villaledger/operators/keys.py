@@ -41,12 +41,18 @@ def exact_distinct(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def sightings(run_listings: DataFrame, order: Sequence[str] = tuple(CRAWL_ORDER)) -> DataFrame:
+def sightings(run_listings: DataFrame, order: Sequence[str] = tuple(CRAWL_ORDER),
+              columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (run_ts, code): the code's first card of the run in crawl order.
 
-    Exact duplicate rows need no separate pass: copies share their crawl
-    position, so keeping the first row per (run_ts, code) already counts them once.
+    ``columns`` names the listing columns the caller needs; they are selected
+    before keep-first so the Parquet scan reads only them (a struct built for
+    the aggregate would otherwise keep every column alive).  Exact duplicate
+    rows need no separate pass: copies share their crawl position.
     """
+    if columns is not None:
+        keep = list(dict.fromkeys(["run_ts", "code", *order, *columns]))
+        run_listings = run_listings.select(*keep)
     return first_per_key(run_listings, ["run_ts", "code"], list(order))
 
 

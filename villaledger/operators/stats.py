@@ -9,16 +9,28 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str,
-                      outputs: dict[str, float]) -> DataFrame:
+                      outputs: dict[str, float], count: str | None = None, minimum: str | None = None,
+                      maximum: str | None = None) -> DataFrame:
     """Exact interpolated percentiles per group (a median of an even count is
-    the mean of the two middle values).
+    the mean of the two middle values), with the group's row count, minimum and
+    maximum when asked for.
 
     Values are first counted per (group, value), which combines map-side, and
-    the percentile is then taken over those weighted distinct values.  A group
-    holding a third of all rows therefore costs only its distinct values.
+    everything is then taken over those weighted distinct values in one pass.
+    A group holding a third of all rows therefore costs only its distinct
+    values.  Null values are ignored by the percentiles and the extremes but
+    counted in ``count``.
     """
     counted = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
+    extras = []
+    if count:
+        extras.append(F.sum("_n").cast("bigint").alias(count))
+    if minimum:
+        extras.append(F.min(value).alias(minimum))
+    if maximum:
+        extras.append(F.max(value).alias(maximum))
     return counted.groupBy(*group_cols).agg(
+        *extras,
         *[F.percentile(F.col(value), q, F.col("_n")).alias(name) for name, q in outputs.items()]
     )
 

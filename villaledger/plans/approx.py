@@ -26,7 +26,8 @@ def approx_distinct_codes_by_location(spark: SparkSession, root: str, rsd: float
 def approx_price_quantiles_by_location(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of one-time USD prices per location and
     type, over each code's latest one-time priced sighting (rank error about n/accuracy)."""
-    s = sightings(read_table(spark, root, "run_listings")) \
+    s = sightings(read_table(spark, root, "run_listings"),
+                  columns=["location", "property_type", "payment_period_usd", "last_price_usd"]) \
         .filter((F.col("payment_period_usd") == "one time") & (F.col("last_price_usd") > 0))
     latest = latest_per_key(s.select("code", "run_ts", "location", "property_type", "last_price_usd"),
                             ["code"], ["run_ts"])
@@ -40,7 +41,7 @@ def sample_listings_for_audit(spark: SparkSession, root: str, fraction: float =
     """About ``fraction`` of each section's latest-run listings, chosen by a seeded hash
     of (section, code), so a seed always picks the same rows whatever the partitioning."""
     rl = read_table(spark, root, "run_listings")
-    cur = sightings(rl.filter(F.col("run_ts") == ntz(latest_run(rl))))
+    cur = sightings(rl.filter(F.col("run_ts") == ntz(latest_run(rl))), columns=["title", "url", "last_price_usd"])
     bits = F.xxhash64(F.lit(seed), F.col("section_ord"), F.col("code")).bitwiseAND(F.lit((1 << 53) - 1))
     draw = bits / F.lit(float(1 << 53))
     return cur.filter(draw < fraction).select("section_ord", "code", "title", "url", "last_price_usd")

@@ -87,8 +87,8 @@ def sentinel_value_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def history_scd2_versions(spark: SparkSession, root: str) -> DataFrame:
     """One row per listing per stretch of sightings with unchanged prices, period and status."""
-    s = sightings(_run_listings(spark, root)).select(
-        "code", "run_ts", "last_price_usd", "last_price_idr", "payment_period_usd", "listed")
+    tracked = ["last_price_usd", "last_price_idr", "payment_period_usd", "listed"]
+    s = sightings(_run_listings(spark, root), columns=tracked).select("code", "run_ts", *tracked)
     w = Window.partitionBy("code").orderBy("run_ts")
     tracked = ["last_price_usd", "last_price_idr", "payment_period_usd", "listed"]
     changed = None
@@ -124,7 +124,7 @@ def listing_state_as_of(spark: SparkSession, root: str, as_of: dt.datetime | str
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a listing's USD price between consecutive priced sightings."""
-    return price_changes(sightings(_run_listings(spark, root)))
+    return price_changes(sightings(_run_listings(spark, root), columns=["last_price_usd"]))
 
 
 def price_changes(seen: DataFrame) -> DataFrame:

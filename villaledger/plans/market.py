@@ -25,15 +25,15 @@ from villaledger.sources.tables import read_table
 ONE_TIME = "one time"
 
 
-def _sightings(spark: SparkSession, root: str) -> DataFrame:
-    return sightings(read_table(spark, root, "run_listings"))
+def _sightings(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    return sightings(read_table(spark, root, "run_listings"), columns=columns)
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
+def _current(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Sightings of the latest run; the run filter reaches the Parquet scan."""
     rl = read_table(spark, root, "run_listings")
     last = latest_run(rl)
-    return sightings(rl.filter(F.col("run_ts") == ntz(last)))
+    return sightings(rl.filter(F.col("run_ts") == ntz(last)), columns=columns)
 
 
 def _one_time_priced() -> F.Column:
@@ -42,13 +42,11 @@ def _one_time_priced() -> F.Column:
 
 def location_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per location and property type: count, min, median and max one-time USD price of current listings."""
-    kept = _current(spark, root).filter((F.col("listed") == "Listed") & _one_time_priced())
-    basic = kept.groupBy("location", "property_type").agg(
-        F.count(F.lit(1)).alias("listings"), F.min("last_price_usd").alias("min_usd"),
-        F.max("last_price_usd").alias("max_usd"))
-    med = exact_percentiles(kept, ["location", "property_type"], "last_price_usd", {"median_usd": 0.5})
-    return _null_safe_join(basic, med, ["location", "property_type"]).select(
-        "location", "property_type", "listings", "min_usd", "median_usd", "max_usd")
+    kept = _current(spark, root, ["listed", "location", "property_type", "payment_period_usd", "last_price_usd"]) \
+        .filter((F.col("listed") == "Listed") & _one_time_priced())
+    stats = exact_percentiles(kept, ["location", "property_type"], "last_price_usd", {"median_usd": 0.5},
+                              count="listings", minimum="min_usd", maximum="max_usd")
+    return stats.select("location", "property_type", "listings", "min_usd", "median_usd", "max_usd")
 
 
 def _null_safe_join(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,32 +67,28 @@ def _monthly_latest(seen: DataFrame) -> DataFrame:
 
 def land_price_per_are(spark: SparkSession, root: str) -> DataFrame:
     """Per month and location: median one-time USD price per are of land."""
-    kept = _sightings(spark, root).filter(
+    kept = _sightings(spark, root, ["property_type", "location", "land_size_are", "payment_period_usd", "last_price_usd"]).filter(
         (F.col("property_type") == "land") & _one_time_priced() & (F.col("land_size_are") > 0))
     m = _monthly_latest(kept.select("code", "run_ts", "location", "last_price_usd", "land_size_are")) \
         .withColumn("price_per_are", F.col("last_price_usd") / F.col("land_size_are"))
-    counts = m.groupBy("month", "location").agg(F.count(F.lit(1)).alias("listings"))
-    med = exact_percentiles(m, ["month", "location"], "price_per_are", {"median_price_per_are": 0.5})
-    return _null_safe_join(counts, med, ["month", "location"])
+    return exact_percentiles(m, ["month", "location"], "price_per_are", {"median_price_per_are": 0.5},
+                             count="listings").select("month", "location", "listings", "median_price_per_are")
 
 
 def lease_price_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Per location: min, median and max USD price per lease year of current leasehold sale villas."""
-    kept = _current(spark, root).filter(
+    kept = _current(spark, root, ["property_type", "sale_type", "lease_years", "location", "payment_period_usd", "last_price_usd"]).filter(
         (F.col("section_ord") == 0) & (F.col("property_type") == "villa") & (F.col("sale_type") == "leasehold")
         & (F.col("lease_years") > 0) & _one_time_priced()) \
         .withColumn("per_year", F.col("last_price_usd") / F.col("lease_years"))
-    basic = kept.groupBy("location").agg(F.count(F.lit(1)).alias("listings"),
-                                         F.min("per_year").alias("min_per_year"),
-                                         F.max("per_year").alias("max_per_year"))
-    med = exact_percentiles(kept, ["location"], "per_year", {"median_per_year": 0.5})
-    j = _null_safe_join(basic, med, ["location"])
-    return j.select("location", "listings", "min_per_year", "median_per_year", "max_per_year")
+    stats = exact_percentiles(kept, ["location"], "per_year", {"median_per_year": 0.5}, count="listings",
+                              minimum="min_per_year", maximum="max_per_year")
+    return stats.select("location", "listings", "min_per_year", "median_per_year", "max_per_year")
 
 
 def tenure_mix_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Per location: share of leasehold, freehold and other tenure among current sale and land listings."""
-    kept = _current(spark, root).filter(F.col("section_ord").isin(0, 2))
+    kept = _current(spark, root, ["sale_type", "location"]).filter(F.col("section_ord").isin(0, 2))
     low = F.lower(F.col("sale_type"))
     tenure = F.when(low.isin("leasehold", "freehold"), low).otherwise(F.lit("other"))
     counts = kept.groupBy("location", tenure.alias("tenure")).agg(F.count(F.lit(1)).alias("listings"))
@@ -104,7 +98,7 @@ def tenure_mix_by_location(spark: SparkSession, root: str) -> DataFrame:
 
 def top_price_drops(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """The listings whose one-time USD price fell most, in percent, first to latest priced sighting."""
-    kept = _sightings(spark, root).filter(_one_time_priced())
+    kept = _sightings(spark, root, ["payment_period_usd", "last_price_usd"]).filter(_one_time_priced())
     per = kept.groupBy("code").agg(F.min_by("last_price_usd", "run_ts").alias("first_price_usd"),
                                    F.max_by("last_price_usd", "run_ts").alias("latest_price_usd"))
     drops = per.withColumn("drop_pct", (F.col("first_price_usd") - F.col("latest_price_usd"))
@@ -116,7 +110,8 @@ def top_price_drops(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
 
 def most_expensive_per_location(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     """The five most expensive current one-time-priced listings of each location."""
-    kept = _current(spark, root).filter((F.col("listed") == "Listed") & _one_time_priced())
+    kept = _current(spark, root, ["listed", "location", "property_type", "payment_period_usd", "last_price_usd"]) \
+        .filter((F.col("listed") == "Listed") & _one_time_priced())
     w = Window.partitionBy("location").orderBy(F.col("last_price_usd").desc(), F.col("code"))
     ranked = kept.select("location", F.row_number().over(w).alias("rank"), "code", "property_type",
                          "last_price_usd")
@@ -124,17 +119,16 @@ def most_expensive_per_location(spark: SparkSession, root: str, top: int = 5) ->
 
 
 def _fx_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return (_sightings(spark, root)
+    return (_sightings(spark, root, ["last_price_idr", "payment_period_idr", "payment_period_usd", "last_price_usd"])
             .filter((F.col("last_price_usd") > 0) & (F.col("last_price_idr") > 0)
                     & (F.col("payment_period_usd") == ONE_TIME) & (F.col("payment_period_idr") == ONE_TIME))
             .select("run_ts", "code", (F.col("last_price_idr") / F.col("last_price_usd")).alias("ratio")))
 
 
 def _fx_rates(pairs: DataFrame) -> DataFrame:
-    basic = pairs.groupBy("run_ts").agg(F.count(F.lit(1)).alias("pairs"), F.min("ratio").alias("min_rate"),
-                                        F.max("ratio").alias("max_rate"))
-    med = exact_percentiles(pairs, ["run_ts"], "ratio", {"median_rate": 0.5})
-    return basic.join(med, "run_ts").select("run_ts", "pairs", "min_rate", "median_rate", "max_rate")
+    stats = exact_percentiles(pairs, ["run_ts"], "ratio", {"median_rate": 0.5}, count="pairs",
+                              minimum="min_rate", maximum="max_rate")
+    return stats.select("run_ts", "pairs", "min_rate", "median_rate", "max_rate")
 
 
 def implied_fx_rate_per_run(spark: SparkSession, root: str) -> DataFrame:
@@ -156,11 +150,10 @@ def price_outliers_by_location(spark: SparkSession, root: str, threshold: float
                                min_group: int = 5) -> DataFrame:
     """Current listings far from their (location, type) typical price by a robust z-score on log price."""
     keys = ["location", "property_type"]
-    kept = (_current(spark, root).filter((F.col("listed") == "Listed") & _one_time_priced())
+    kept = (_current(spark, root, ["listed", "location", "property_type", "payment_period_usd", "last_price_usd"])
+            .filter((F.col("listed") == "Listed") & _one_time_priced())
             .select("code", *keys, "last_price_usd", F.ln("last_price_usd").alias("x")))
-    sizes = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_group)
-    med = exact_percentiles(kept, keys, "x", {"_med": 0.5})
-    g = _null_safe_join(sizes, med, keys)
+    g = exact_percentiles(kept, keys, "x", {"_med": 0.5}, count="_size").filter(F.col("_size") >= min_group)
     with_med = _null_safe_join(kept, g, keys).withColumn("_absdev", F.abs(F.col("x") - F.col("_med")))
     mad = exact_percentiles(with_med, keys, "_absdev", {"_mad": 0.5})
     scored = _null_safe_join(with_med, mad, keys).filter(F.col("_mad") > 0) \
@@ -184,7 +177,8 @@ SIGNATURE = ["_title", "_location", "property_type", "bedrooms", "bathrooms", "l
 def duplicate_listing_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of codes whose latest sightings share title, location, type, rooms and sizes."""
     latest = latest_per_key(
-        _sightings(spark, root).select("code", "run_ts", "title", "location", *SIGNATURE[2:]), ["code"], ["run_ts"])
+        _sightings(spark, root, ["title", "location", *SIGNATURE[2:]])
+        .select("code", "run_ts", "title", "location", *SIGNATURE[2:]), ["code"], ["run_ts"])
     sig = latest.select("code", normalize_title("title").alias("_title"),
                         F.lower(F.trim(F.col("location"))).alias("_location"), *SIGNATURE[2:])
     complete = None
@@ -198,7 +192,7 @@ def duplicate_listing_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def rent_to_price_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Per location: median annual villa rent over median villa sale price, latest run."""
-    cur = _current(spark, root).filter(F.col("listed") == "Listed")
+    cur = _current(spark, root, ["listed", "location", "payment_period_usd", "last_price_usd"]).filter(F.col("listed") == "Listed")
     annual = (F.when(F.col("payment_period_usd") == "month", F.col("last_price_usd") * 12)
                .when(F.col("payment_period_usd") == "year", F.col("last_price_usd")))
     rents = cur.filter((F.col("section_ord") == 1) & (F.col("last_price_usd") > 0)
@@ -206,10 +200,8 @@ def rent_to_price_ratio(spark: SparkSession, root: str) -> DataFrame:
                .select("location", annual.cast("double").alias("annual"))
     sales = cur.filter((F.col("section_ord") == 0) & _one_time_priced()) \
                .select("location", F.col("last_price_usd").cast("double").alias("price"))
-    r = _null_safe_join(rents.groupBy("location").agg(F.count(F.lit(1)).alias("rents")),
-                        exact_percentiles(rents, ["location"], "annual", {"median_annual_rent": 0.5}), ["location"])
-    s = _null_safe_join(sales.groupBy("location").agg(F.count(F.lit(1)).alias("sales")),
-                        exact_percentiles(sales, ["location"], "price", {"median_sale_price": 0.5}), ["location"])
+    r = exact_percentiles(rents, ["location"], "annual", {"median_annual_rent": 0.5}, count="rents")
+    s = exact_percentiles(sales, ["location"], "price", {"median_sale_price": 0.5}, count="sales")
     j = _null_safe_join(r, s, ["location"])
     return j.select("location", "rents", "sales", "median_annual_rent", "median_sale_price",
                     (F.col("median_annual_rent") / F.col("median_sale_price")).alias("gross_yield"))
@@ -217,11 +209,9 @@ def rent_to_price_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Per month and property type: median one-time USD price and its index against the first month."""
-    kept = _sightings(spark, root).filter(_one_time_priced())
+    kept = _sightings(spark, root, ["property_type", "payment_period_usd", "last_price_usd"]).filter(_one_time_priced())
     m = _monthly_latest(kept.select("code", "run_ts", "property_type", "last_price_usd"))
-    counts = m.groupBy("month", "property_type").agg(F.count(F.lit(1)).alias("listings"))
-    med = exact_percentiles(m, ["month", "property_type"], "last_price_usd", {"median_usd": 0.5})
-    j = _null_safe_join(counts, med, ["month", "property_type"])
+    j = exact_percentiles(m, ["month", "property_type"], "last_price_usd", {"median_usd": 0.5}, count="listings")
     base = F.min_by("median_usd", "month").over(Window.partitionBy("property_type"))
     return j.select("month", "property_type", "listings", "median_usd",
                     (F.lit(100.0) * F.col("median_usd") / base).alias("price_index"))

@@ -27,7 +27,8 @@ HEDONIC_FEATURES = ["log_land", "log_building", "bedrooms", "bathrooms", "pool",
 
 def hedonic_training_set(run_listings: DataFrame) -> DataFrame:
     """Each code's latest one-time priced sale-villa sighting with complete features."""
-    s = sightings(run_listings).filter(
+    s = sightings(run_listings, columns=["payment_period_usd", "last_price_usd", "land_size_are", "building_size_sqm",
+                                         "bedrooms", "bathrooms", "pool", "sale_type", "location"]).filter(
         (F.col("section_ord") == 0) & (F.col("payment_period_usd") == "one time") & (F.col("last_price_usd") > 0)
         & (F.col("land_size_are") > 0) & (F.col("building_size_sqm") > 0)
         & F.col("bedrooms").isNotNull() & F.col("bathrooms").isNotNull() & F.col("pool").isNotNull()
