@@ -98,3 +98,12 @@ def backup_history(spark: SparkSession, history: DataFrame, archive: str, backup
             .parquet(archive))
     return (spark.read.parquet(archive)
                  .filter(F.col("backup_date") == F.lit(backup_date.isoformat()).cast("date")))
+
+
+def read_history(spark: SparkSession, root: str, before: dt.datetime | None = None) -> DataFrame | None:
+    """The newest complete history version under ``root`` (older than ``before``
+    when given), or None when there is none yet (a first run)."""
+    versions = list_versions(spark, root)
+    if before is not None:
+        versions = [v for v in versions if v[0] < before]
+    return spark.read.parquet(versions[-1][1]) if versions else None

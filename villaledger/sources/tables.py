@@ -30,3 +30,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(root, name))
+
+
+def read_captures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Captured pages in Parquet or JSON lines, always with the declared schema
+    (no inference, so a malformed file cannot change column types)."""
+    reader = spark.read.schema(schema.CAPTURES)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    raise ValueError(f"unsupported capture format: {fmt}")
