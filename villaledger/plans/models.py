@@ -22,6 +22,10 @@ from villaledger.schema import CRAWL_ORDER
 from villaledger.sources import sheet as S
 from villaledger.sources.tables import read_table
 
+# The normal-equation solver handles at most 4096 features; locations beyond
+# that would need a different solver, so the fit refuses rather than truncates.
+MAX_LOCATIONS = 4000
+
 HEDONIC_FEATURES = ["log_land", "log_building", "bedrooms", "bathrooms", "pool", "leasehold"]
 
 
@@ -49,6 +53,9 @@ def sale_price_model(spark: SparkSession, root: str) -> DataFrame:
     and location dummies (all locations but the smallest in binary order).
     Rows: one per feature with its coefficient, then ``r2``."""
     train = hedonic_training_set(read_table(spark, root, "run_listings")).cache()
+    n_locations = train.select("location").distinct().count()
+    if n_locations > MAX_LOCATIONS:
+        raise ValueError(f"{n_locations} locations; the normal-equation fit takes at most {MAX_LOCATIONS} dummies")
     locations = [r["location"] for r in train.select("location").distinct().orderBy("location").collect()]
     dummies = locations[1:]
     cols = HEDONIC_FEATURES + [f"loc={loc}" for loc in dummies]
