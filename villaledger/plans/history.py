@@ -272,3 +272,29 @@ def export_history_report(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, root, "report")
     report.export_report(hist, out)
     return spark.read.options(**report.CSV_OPTIONS).schema(report.REPORT_SCHEMA).csv(out)
+
+
+def _version_diff_sql() -> str:
+    r = LATEST_RUN_SQL
+    before = REPLAY_HISTORY_RUNS_SQL.replace("FROM run_listings", "FROM before_runs")
+    differs = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in HISTORY_COLUMNS)
+    return f"""WITH before_runs AS (SELECT * FROM run_listings WHERE run_ts < {r}),
+a AS ({before}),
+new AS (SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY section_ord, page_no,
+  link_pos) AS rn_ FROM run_listings WHERE run_ts = {r}) WHERE rn_ = 1),
+b AS (SELECT {_merge_select(r, "n", "o")} FROM new n FULL OUTER JOIN a o ON n.code = o.code)
+SELECT b.code,
+       CASE WHEN a.code IS NULL THEN 'added'
+            WHEN a.last_price_usd IS DISTINCT FROM b.last_price_usd
+              OR a.last_price_idr IS DISTINCT FROM b.last_price_idr THEN 'price'
+            WHEN a.listed = 'Unlisted' AND b.listed = 'Listed' THEN 'relisted'
+            WHEN a.listed = 'Listed' AND b.listed = 'Unlisted' THEN 'unlisted'
+            ELSE 'updated' END AS change,
+       a.last_price_usd AS old_price_usd, b.last_price_usd AS new_price_usd, a.listed AS old_listed,
+       b.listed AS new_listed
+FROM b LEFT JOIN a ON a.code = b.code
+WHERE a.code IS NULL OR {differs}"""
+
+
+# Reference SQL (DuckDB) of history_version_diff with R = the latest run.
+HISTORY_VERSION_DIFF_SQL = _version_diff_sql()
