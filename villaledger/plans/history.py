@@ -271,7 +271,7 @@ def export_history_report(spark: SparkSession, root: str) -> DataFrame:
     hist = H.replay_runs(rl, typed_history(spark, root), latest_run(rl))
     out = job_dir(spark, root, "report")
     report.export_report(hist, out)
-    return spark.read.options(**report.CSV_OPTIONS).schema(report.REPORT_SCHEMA).csv(out)
+    return spark.read.options(**report.CSV_READ_OPTIONS).schema(report.REPORT_SCHEMA).csv(out)
 
 
 def _version_diff_sql() -> str:
@@ -298,3 +298,17 @@ WHERE a.code IS NULL OR {differs}"""
 
 # Reference SQL (DuckDB) of history_version_diff with R = the latest run.
 HISTORY_VERSION_DIFF_SQL = _version_diff_sql()
+
+
+def _export_report_sql() -> str:
+    from villaledger.schema import REPORT_HEADERS
+
+    cells = []
+    for c, header in zip(HISTORY_COLUMNS, REPORT_HEADERS):
+        text = f"strftime({c}, '%Y-%m-%d %H:%M:%S')" if c.endswith("_ts") else f"CAST({c} AS VARCHAR)"
+        cells.append(f'coalesce({text}, \'Unlisted\') AS "{header}"')
+    return f"SELECT {', '.join(cells)} FROM ({REPLAY_HISTORY_RUNS_SQL})"
+
+
+# Reference SQL (DuckDB) of export_history_report: the replayed history as sheet text.
+EXPORT_HISTORY_REPORT_SQL = _export_report_sql()
