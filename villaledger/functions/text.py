@@ -22,24 +22,11 @@ def strip_ws(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
-def lstrip_ws(c: str | Column) -> Column:
-    return F.regexp_replace(_col(c), r"(?U)^\s+", "")
-
-
 def line(c: str | Column, i: int) -> Column:
     """Item ``i`` of the text split on newline; null when it does not exist."""
     return F.get(F.split(_col(c), "\n"), F.lit(i))
 
 
-def last_line(c: str | Column) -> Column:
-    return F.try_element_at(F.split(_col(c), "\n"), F.lit(-1))
-
-
-def digits_to_long(c: str | Column) -> Column:
-    """A non-empty string of ASCII digits as a bigint; anything else is null."""
-    return _digits(_col(c), "BIGINT")
-
-
 def _digits(c: Column, sql_type: str) -> Column:
     # try_cast keeps the bigint range check; the regex rejects signs, spaces
     # and non-ASCII digits that a cast would accept.

@@ -36,11 +36,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
               .select(*df.columns))
 
 
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """Exact duplicate rows counted once."""
-    return df.dropDuplicates()
-
-
 def sightings(run_listings: DataFrame, order: Sequence[str] = tuple(CRAWL_ORDER),
               columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (run_ts, code): the code's first card of the run in crawl order.
