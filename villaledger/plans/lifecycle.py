@@ -297,7 +297,7 @@ paired AS (SELECT code, run_ts, last_price_usd AS new_price_usd,
   lag(run_ts) OVER (PARTITION BY code ORDER BY run_ts) AS prev_run_ts,
   lag(last_price_usd) OVER (PARTITION BY code ORDER BY run_ts) AS old_price_usd FROM priced)
 SELECT code, run_ts, prev_run_ts, old_price_usd, new_price_usd,
-       (new_price_usd - old_price_usd) / old_price_usd * 100.0 AS pct_change
+       CAST(new_price_usd - old_price_usd AS DOUBLE) / old_price_usd * 100 AS pct_change
 FROM paired WHERE prev_run_ts IS NOT NULL AND new_price_usd <> old_price_usd"""
 
 _EPISODES = f"""{SIGHTINGS_SQL},

@@ -252,7 +252,7 @@ TOP_PRICE_DROPS_SQL = f"""WITH {SIGHTINGS_SQL},
 kept AS (SELECT * FROM sightings WHERE {_PRICED}),
 per AS (SELECT code, arg_min(last_price_usd, run_ts) AS first_price_usd,
   arg_max(last_price_usd, run_ts) AS latest_price_usd FROM kept GROUP BY code),
-d AS (SELECT *, (first_price_usd - latest_price_usd) * 100.0 / first_price_usd AS drop_pct FROM per
+d AS (SELECT *, CAST(first_price_usd - latest_price_usd AS DOUBLE) / first_price_usd * 100 AS drop_pct FROM per
   WHERE first_price_usd > latest_price_usd)
 SELECT CAST(row_number() OVER (ORDER BY drop_pct DESC, code) AS INTEGER) AS rank, code, first_price_usd,
        latest_price_usd, drop_pct FROM d ORDER BY drop_pct DESC, code LIMIT 20"""
@@ -289,7 +289,8 @@ SELECT * FROM z WHERE abs(z) > 3.5"""
 
 RENT_TO_PRICE_RATIO_SQL = f"""WITH {SIGHTINGS_SQL}, {_CURRENT},
 rents AS (SELECT location, count(*) AS rents,
-  median(CASE WHEN payment_period_usd = 'month' THEN last_price_usd * 12.0 ELSE CAST(last_price_usd AS DOUBLE) END)
+  median(CASE WHEN payment_period_usd = 'month' THEN CAST(last_price_usd * 12 AS DOUBLE)
+              ELSE CAST(last_price_usd AS DOUBLE) END)
   AS median_annual_rent FROM current WHERE listed = 'Listed' AND section_ord = 1 AND last_price_usd > 0
   AND payment_period_usd IN ('month', 'year') GROUP BY location),
 sales AS (SELECT location, count(*) AS sales, median(CAST(last_price_usd AS DOUBLE)) AS median_sale_price
@@ -303,5 +304,6 @@ kept AS (SELECT * FROM sightings WHERE {_PRICED}), {_MONTHLY},
 m AS (SELECT month, property_type, count(*) AS listings, median(CAST(last_price_usd AS DOUBLE)) AS median_usd
   FROM monthly GROUP BY month, property_type)
 SELECT month, property_type, listings, median_usd,
-       100.0 * median_usd / first_value(median_usd) OVER (PARTITION BY property_type ORDER BY month) AS price_index
+       CAST(100.0 AS DOUBLE) * median_usd / first_value(median_usd) OVER (PARTITION BY property_type ORDER BY month)
+       AS price_index
 FROM m"""
