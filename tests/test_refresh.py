@@ -77,3 +77,12 @@ def test_ingest_quarantines_and_is_idempotent(spark, tmp_path):
     assert reasons == ["bad_attempt", "bad_currency", "bad_kind", "null_html"]
     again = make_folder(spark, tmp_path / "again", [tuple(r) for r in out.select(*CAPTURES.names).collect()])
     assert sorted(map(tuple, crawl.ingest_captures(spark, again).collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_readiness_flags_the_run_a_refresh_would_refuse(spark, tmp_path):
+    root = make_folder(spark, tmp_path / "site",
+                       run_captures(R1, ["A1", "B2"]) + run_captures(R2, ["A1"], skip_page=True))
+    got = {r["run_ts"]: r for r in refresh.refresh_readiness(spark, root).collect()}
+    assert (got[R1]["publishable"], got[R1]["listings"], got[R1]["refusal"]) == (True, 2, None)
+    assert (got[R2]["publishable"], got[R2]["refusal"], list(got[R2]["problem_kinds"])) == \
+        (False, "unreadable_index_pages", ["missing_index_page"])
