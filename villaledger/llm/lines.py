@@ -109,7 +109,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     lines = _lines(F.col("text"))
     stay = F.when(F.col("gone_").isNull(), lines).otherwise(F.filter(
         lines, lambda x: ~F.coalesce(F.array_contains(F.col("gone_"), line_key(x, min_chars)), F.lit(False))))
-    return (docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_from_")), "left")
+    # Merged whatever the sizes: a list of documents grows with the corpus, so it is never broadcast.
+    return (docs.join(gone.hint("merge"), F.col("doc_id").eqNullSafe(F.col("gone_from_")), "left")
             .withColumns({"n_lines": F.size(lines).cast("long"), "stay_": stay})
             .withColumns({"text": F.array_join("stay_", "\n"),
                           "n_dropped": F.col("n_lines") - F.size("stay_")})
