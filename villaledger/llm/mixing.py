@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from villaledger.llm.store import stored
 
 BUCKET_BITS, LEVELS = 12, 5  # 4096 buckets for each source, then 4096 within the boundary one, and so on
+MOST_BROADCAST = 100_000  # sources, some 10 MB
 HASH_BITS = BUCKET_BITS * LEVELS
 
 
@@ -32,6 +33,12 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return target
 
 
+def _by_source(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """One row for each source, broadcast to the documents unless there are very many sources."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= MOST_BROADCAST else table
+
+
 def _thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str | None, int]:
     """For each source, the hash below which documents add up nearest to its budget.
 
@@ -44,8 +51,8 @@ def _thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str
         if not open_:
             break
         rest = HASH_BITS - BUCKET_BITS * level
-        state = spark.createDataFrame([(s, prefix, float(left)) for s, (prefix, left) in open_.items()],
-                                      "at string, prefix long, left double")
+        state = _by_source(spark, [(s, prefix, float(left)) for s, (prefix, left) in open_.items()],
+                           "at string, prefix long, left double")
         bucket = F.shiftright("hash", rest)
         sums = (sized.where("size > 0").join(state, F.col("source").eqNullSafe(F.col("at")))
                 .where(F.shiftright("hash", rest + BUCKET_BITS) == F.col("prefix"))
@@ -95,8 +102,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 
     copies = [int(t // n) if n else 0 for t, n in zip(targets, sizes)]
     under = _thresholds(sized, {s: t - c * n for s, t, c, n in zip(sources, targets, copies, sizes)})
-    plan = spark.createDataFrame([(s, n, float(t), c, under[s]) for s, n, t, c in zip(sources, sizes, targets, copies)],
-                                 "source_ string, source_size long, target double, copies_ long, under_ long")
+    plan = _by_source(spark, [(s, n, float(t), c, under[s]) for s, n, t, c in zip(sources, sizes, targets, copies)],
+                      "source_ string, source_size long, target double, copies_ long, under_ long")
     copies = F.col("copies_") + (F.col("hash_") < F.col("under_")).cast("long")
     return (docs.join(plan, F.col("source").eqNullSafe(F.col("source_")))
             .withColumns({"copies": copies, "taken": F.col("size") * copies})
