@@ -38,7 +38,7 @@ def _best(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
             a, b = q[at + i], v[j]
             score = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * length[j])
             found.append(pd.DataFrame({"node": nodes[at + i], "ids": ids[j], "score": score}))
-    return pd.concat(found) if found else pd.DataFrame({"node": [], "ids": [], "score": []})
+    return pd.concat(found) if found else pd.DataFrame(columns=["node", "ids", "score"], dtype=object)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, sample: int = SAMPLE) -> DataFrame:

@@ -30,8 +30,8 @@ ASIDE_NAMES = frozenset(
 REGIONS = frozenset("article body div main section td".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: A Gaussian over the neighbouring lines.
-KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
+#: The Gaussian weights of lines one and two away.
+KERNEL = np.exp(-0.5 * np.arange(1, 3) ** 2)
 
 
 class _Lines(HTMLParser):
@@ -90,8 +90,15 @@ class _Lines(HTMLParser):
 def _content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
     """Regions with a line whose smoothed text-to-tag ratio is in the upper of two clusters."""
     ratio = np.array([len(text) / tags for text, tags, _ in lines])
-    weight = np.convolve(np.ones(len(ratio)), KERNEL)[2:-2]
-    smooth = np.convolve(ratio, KERNEL)[2:-2] / weight
+    regions = np.array([region for _, _, region in lines])
+    total, weight = ratio.copy(), np.ones(len(ratio))
+    for gap, share in enumerate(KERNEL, 1):
+        near = (regions[gap:] == regions[:-gap]) * share  # a region's lines don't lend weight to the next one's
+        total[gap:] += near * ratio[:-gap]
+        total[:-gap] += near * ratio[gap:]
+        weight[gap:] += near
+        weight[:-gap] += near
+    smooth = total / weight
     threshold = smooth.mean()
     while True:
         upper = smooth >= threshold
@@ -99,7 +106,7 @@ def _content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
         if centre >= threshold - 1e-9:
             break
         threshold = centre
-    return {region for (_, _, region), high in zip(lines, smooth >= threshold) if high}
+    return set(regions[smooth >= threshold].tolist())
 
 
 def main_text(html: str | None) -> str:
@@ -122,7 +129,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     decoded.  Menus, forms, scripts, adverts, comments and the like are known
     by element, class, id or role.  Of the rest, those regions are kept that
     have a line with much text for its tags: the ratio is smoothed over
-    neighbouring lines and split into two clusters.  All lines of a kept region
+    the region's neighbouring lines and split into two clusters.  All lines of a kept region
     stay, short ones too, in page order.  A null or empty page, or one without
     content, gives an empty text.  Every row gives one row; clashing columns
     are replaced.
