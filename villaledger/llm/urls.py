@@ -84,5 +84,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     best = fits.groupBy("host", "path").agg(F.min(F.struct(
         -F.length("rule"), -F.length("rule_host"), "found", "rule")).alias("best"))
     best = stored(best.select("host", "path", "best.rule", F.col("best.found").alias("verdict")), "url-verdicts")
-    return (pages.join(best, ["host", "path"], "left")
+    # Verdicts grow with the pages, so they are merged, never broadcast.
+    return (pages.join(best.hint("merge"), ["host", "path"], "left")
             .withColumn("verdict", F.coalesce("verdict", F.lit(default))))
