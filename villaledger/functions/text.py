@@ -30,7 +30,7 @@ def line(c: str | Column, i: int) -> Column:
 def _digits(c: Column, sql_type: str) -> Column:
     # try_cast keeps the bigint range check; the regex rejects signs, spaces
     # and non-ASCII digits that a cast would accept.
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast(sql_type.lower()))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast(sql_type.lower()))
 
 
 def digits_to_int(c: str | Column) -> Column:
@@ -40,7 +40,7 @@ def digits_to_int(c: str | Column) -> Column:
 def decimal_to_double(c: str | Column) -> Column:
     """Plain decimal text (``12``, ``4.5``) as a double; ``4,5`` or ``2d`` give null."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), c.try_cast("double"))
 
 
 def price_amount(c: str | Column) -> Column:

@@ -3,8 +3,9 @@
 A history version is a complete Parquet folder ``<root>/run=<yyyyMMddHHmmss>``
 named by the run that produced it.  Spark's file committer writes
 ``_SUCCESS`` last, and readers only take folders that have it, so a reader
-sees the old or the new version, never a mix.  A rerun of a run rewrites the
-same folder; it never reads from that folder, only from older versions.
+sees the old or the new version, never a mix.  Publishing a run again writes a
+new folder ``run=<yyyyMMddHHmmss>.<n>``, and readers take the highest complete
+n; a rerun that fails leaves the version before it as it was.
 """
 
 from __future__ import annotations
@@ -28,11 +29,11 @@ def version_name(run_ts: dt.datetime) -> str:
 
 
 def list_versions(spark: SparkSession, root: str) -> list[tuple[dt.datetime, str]]:
-    """Complete versions under ``root`` as (run time, path), oldest first."""
+    """The newest complete version of each run under ``root`` as (run time, path), oldest first."""
     p, fs = _hadoop_path(spark, root)
     if not fs.exists(p):
         return []
-    found = []
+    found: dict[dt.datetime, tuple[int, str]] = {}
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
@@ -41,12 +42,24 @@ def list_versions(spark: SparkSession, root: str) -> list[tuple[dt.datetime, str
         marker, _ = _hadoop_path(spark, f"{path}/_SUCCESS")
         if not fs.exists(marker):
             continue
+        time, _, attempt = name[len(VERSION_PREFIX):].partition(".")
         try:
-            stamp = dt.datetime.strptime(name[len(VERSION_PREFIX):], "%Y%m%d%H%M%S")
+            stamp, number = dt.datetime.strptime(time, "%Y%m%d%H%M%S"), int(attempt or 0)
         except ValueError:
             continue
-        found.append((stamp, path))
-    return sorted(found)
+        found[stamp] = max(found.get(stamp, (-1, "")), (number, path))
+    return sorted((stamp, path) for stamp, (_, path) in found.items())
+
+
+def _next_folder(spark: SparkSession, root: str, run_ts: dt.datetime) -> str:
+    """A folder for ``run_ts`` that no earlier attempt, complete or not, has used."""
+    folder, n = f"{root.rstrip('/')}/{version_name(run_ts)}", 0
+    while True:
+        target = f"{folder}.{n}" if n else folder
+        p, fs = _hadoop_path(spark, target)
+        if not fs.exists(p):
+            return target
+        n += 1
 
 
 def latest_version_before(spark: SparkSession, root: str, run_ts: dt.datetime) -> str | None:
@@ -56,8 +69,8 @@ def latest_version_before(spark: SparkSession, root: str, run_ts: dt.datetime) -
 
 def publish_history(spark: SparkSession, history: DataFrame, root: str, run_ts: dt.datetime) -> DataFrame:
     """Write ``history`` as the complete version of ``run_ts`` and return it read back."""
-    target = f"{root.rstrip('/')}/{version_name(run_ts)}"
-    history.write.mode("overwrite").parquet(target)
+    target = _next_folder(spark, root, run_ts)
+    history.write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -22,12 +22,12 @@ DATE_COLUMNS = [c for c in HISTORY_COLUMNS if _TYPES[c] == "timestamp_ntz"]
 TEXT_COLUMNS = [c for c in HISTORY_COLUMNS if _TYPES[c] == "string"]
 
 # Integers: ASCII digits, optionally grouped by thousands commas, optionally ending in '.0'.
-_INTEGER_SHAPE = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.0)?$"
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER_SHAPE = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.0)?\z"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_sheet_integer(cell: Column, sql_type: str) -> Column:
-    digits = F.regexp_replace(F.regexp_replace(cell, ",", ""), r"\.0$", "")
+    digits = F.regexp_replace(F.regexp_replace(cell, ",", ""), r"\.0\z", "")
     return F.when(cell.rlike(_INTEGER_SHAPE), digits.try_cast(sql_type))
 
 
