@@ -61,6 +61,30 @@ def test_refresh_refuses_unreadable_or_empty_runs(spark, tmp_path):
         refresh.refresh_history_from_captures(spark, empty, R1)
 
 
+def test_runs_that_were_not_refreshed_are_merged_by_the_next_refresh(spark, tmp_path):
+    r3 = dt.datetime(2024, 1, 3, 6)
+    rows = run_captures(R1, ["A1"]) + run_captures(R2, ["A1", "B2"]) + run_captures(r3, ["A1", "C3"])
+    histories = []
+    for name, runs in (("each", [R1, r3]), ("last", [r3])):
+        root = make_folder(spark, tmp_path / name, rows)
+        for run in runs:
+            history = refresh.refresh_history_from_captures(spark, root, run)
+        histories.append(sorted(map(tuple, history.collect())))
+    assert histories[0] == histories[1] and {r[1] for r in histories[0]} == {"A1", "B2", "C3"}
+
+
+def test_rebuilt_runs_replace_their_listings(spark, tmp_path):
+    """A run whose links all turn into rejects leaves no listings of its earlier build."""
+    root = make_folder(spark, tmp_path / "site", run_captures(R1, ["A1", "B2"]))
+    listings = crawl.build_run_listings(spark, root)
+    assert listings.count() == 2 and dict(listings.dtypes)["run_ts"] == "timestamp_ntz"
+    index_only = [r for r in run_captures(R1, ["A1", "B2"]) if r[1] == "index"]
+    spark.createDataFrame(index_only, CAPTURES).write.mode("overwrite").parquet(f"{root}/captures.parquet")
+    assert crawl.build_run_listings(spark, root).count() == 0
+    assert dict(crawl.ingest_captures(spark, root).dtypes)["run_ts"] == "timestamp_ntz"
+    assert dict(crawl.discover_listing_links(spark, root).dtypes)["run_ts"] == "timestamp_ntz"
+
+
 def test_ingest_quarantines_and_is_idempotent(spark, tmp_path):
     good = run_captures(R1, ["A1"])
     # Made-up faulty rows for the test: bad kind, bad currency, attempt 0, null html.

@@ -23,22 +23,11 @@ from villaledger.plans.common import job_dir
 from villaledger.session import materialize
 from villaledger.sources.tables import read_table
 
-MAX_SECTIONS = 1000
 LATE_AFTER_SECONDS = 7200
 
 
 # --- shared building blocks ------------------------------------------------------
 
-def section_literals(sections: DataFrame):
-    """The sections table as literal structs.  It has one row per site section,
-    a handful that does not grow with the data; the size is checked."""
-    rows = sections.select("section_ord", "section_url").collect()
-    if len(rows) > MAX_SECTIONS:
-        raise ValueError(f"sections holds {len(rows)} rows; expected a handful")
-    return [F.struct(F.lit(r["section_ord"]).cast("int").alias("section_ord"),
-                     F.lit(r["section_url"]).alias("section_url")) for r in rows]
-
-
 def index_pages(captures: DataFrame) -> DataFrame:
     """Parsed index captures, one per (run_ts, url): the lowest attempt.
 
@@ -48,8 +37,8 @@ def index_pages(captures: DataFrame) -> DataFrame:
 
 
 def run_sections(captures: DataFrame, sections: DataFrame) -> DataFrame:
-    runs = captures.select("run_ts").distinct()
-    return runs.select("run_ts", F.inline(F.array(*section_literals(sections))))
+    """Every section in every run: the product is the list that is wanted."""
+    return captures.select("run_ts").distinct().crossJoin(sections.select("section_ord", "section_url"))
 
 
 def last_pages(captures: DataFrame, sections: DataFrame, pages: DataFrame | None = None) -> DataFrame:
@@ -95,13 +84,17 @@ def discover_links(captures: DataFrame, sections: DataFrame,
     return links, problems
 
 
-def detail_fragments(captures: DataFrame) -> DataFrame:
-    """Fragments of every detail capture, one row per (run_ts, url, currency, attempt).
+def detail_fragments(captures: DataFrame, currency: str | None = None) -> DataFrame:
+    """Fragments of every detail capture, one row per (run_ts, url, currency, attempt);
+    with ``currency``, pages of other renderings are not parsed.
 
     Pages are parsed where they are read and the HTML dropped before the
     repeat-collapsing shuffle, so page bodies never cross the network.
     """
-    detail = captures.filter(F.col("kind") == "detail") \
+    wanted = F.col("kind") == "detail"
+    if currency is not None:
+        wanted = wanted & (F.col("currency") == currency)
+    detail = captures.filter(wanted) \
                      .select(*C.DETAIL_KEY, "final_url", "captured_at", "html")
     parsed = with_fragments(detail)
     return materialize(first_per_key(parsed, C.DETAIL_KEY, ["captured_at", "final_url"]).drop("captured_at"))
@@ -123,6 +116,13 @@ def _links_in_branch(links: DataFrame, branch: str) -> DataFrame:
     return A.route(links).filter(F.col("branch") == branch).select("run_ts", "url").distinct()
 
 
+def write_by_run(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the whole table at ``path``, partitioned by run, and read it back
+    with the same columns and types.  Runs that gave no rows this time leave none behind."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run_ts").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # --- jobs ---------------------------------------------------------------------------
 
 def ingest_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -132,9 +132,7 @@ def ingest_captures(spark: SparkSession, root: str) -> DataFrame:
     valid, invalid = C.split_valid(raw)
     out = job_dir(spark, root, "ingest")
     invalid.write.mode("overwrite").parquet(f"{out}/quarantine")
-    C.dedupe_captures(valid).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_ts").parquet(f"{out}/captures")
-    return spark.read.parquet(f"{out}/captures").select(*raw.columns)
+    return write_by_run(C.dedupe_captures(valid).select(*raw.columns), f"{out}/captures")
 
 
 def section_last_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -159,10 +157,8 @@ def discover_listing_links(spark: SparkSession, root: str) -> DataFrame:
     links, problems = discover_links(captures, sections)
     out = job_dir(spark, root, "links")
     problems.write.mode("overwrite").parquet(f"{out}/problems")
-    links.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ts") \
-        .parquet(f"{out}/links")
-    return spark.read.parquet(f"{out}/links").select("run_ts", "section_ord", "section_url", "page_no",
-                                                     "link_pos", "url")
+    return write_by_run(links.select("run_ts", "section_ord", "section_url", "page_no", "link_pos", "url"),
+                        f"{out}/links")
 
 
 def extract_detail_fragments(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +238,7 @@ def parse_land_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def _idr_fragments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     captures, sections = _inputs(spark, root)
-    frags = detail_fragments(captures).filter(F.col("currency") == "IDR")
+    frags = detail_fragments(captures, currency="IDR")
     return frags, captures, sections
 
 
@@ -286,21 +282,21 @@ def parse_sizes_and_year(spark: SparkSession, root: str) -> DataFrame:
     sale, rent = F.col("branch") == "sale", F.col("branch") == "rent"
     land_size = F.when(sale, X.sale_land_size(d)).when(rent, X.rent_land_size(d)).otherwise(X.land_land_size(d))
     building = F.when(sale, X.sale_building_size(d)).when(rent, X.rent_building_size(d)).otherwise(F.lit(0.0))
-    year = F.when(sale, X.sale_year_built(d)).otherwise(F.lit(X.UNKNOWN))
+    year = F.when(sale & X.item(d, 5).isNotNull(), X.sale_year_built(d)).otherwise(F.lit(X.UNKNOWN))
     return rows.select("run_ts", "url", "attempt", "branch", year.alias("year_built"),
                        land_size.alias("land_size_are"), building.alias("building_size_sqm"),
                        (land_size.isNotNull() & building.isNotNull()).alias("sizes_ok"))
 
 
-def write_run_outputs(built: DataFrame, problems: DataFrame, out: str) -> None:
-    """Write link problems, rejects and listings of built rows; listings and
-    rejects are partitioned by run, and rewriting a run replaces only it."""
+def write_run_outputs(built: DataFrame, problems: DataFrame, out: str) -> DataFrame:
+    """Write link problems, rejects and listings of built rows as the tables in
+    ``out``, replacing those of an earlier call, and return the listings."""
     built = built.persist(StorageLevel.MEMORY_AND_DISK)
     problems.write.mode("overwrite").parquet(f"{out}/link_problems")
-    for name, rows in (("rejects", A.rejects_of(built)), ("listings", A.listings_of(built))):
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ts") \
-            .parquet(f"{out}/{name}")
+    write_by_run(A.rejects_of(built), f"{out}/rejects")
+    listings = write_by_run(A.listings_of(built), f"{out}/listings")
     built.unpersist()
+    return listings
 
 
 LISTING_OUTPUT = ["run_ts", "section_ord", "page_no", "link_pos", "title", "code", "listed", "last_price_usd",
@@ -314,9 +310,7 @@ def build_run_listings(spark: SparkSession, root: str) -> DataFrame:
     the listings and the rejects, partitioned by run."""
     captures, sections = _inputs(spark, root)
     built, problems = build_all(captures, sections)
-    out = job_dir(spark, root, "build")
-    write_run_outputs(built, problems, out)
-    return spark.read.parquet(f"{out}/listings").select(*LISTING_OUTPUT)
+    return write_run_outputs(built, problems, job_dir(spark, root, "build")).select(*LISTING_OUTPUT)
 
 
 def listing_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -651,7 +645,7 @@ PARSE_SIZES_AND_YEAR_SQL = f"""WITH {_INDEX_PAGES}, {_DETAIL_BODIES}, {_FRAGMENT
 rows_ AS (SELECT f.*, b.branch FROM frag f JOIN (SELECT DISTINCT run_ts, url, branch FROM branches) b
   ON f.run_ts = b.run_ts AND f.url = b.url WHERE f.currency = 'IDR')
 SELECT run_ts, url, attempt, branch,
-       CASE WHEN branch = 'sale' THEN {_SALE_YEAR} ELSE 'Unknown' END AS year_built,
+       CASE WHEN branch = 'sale' AND description[6] IS NOT NULL THEN {_SALE_YEAR} ELSE 'Unknown' END AS year_built,
        {_BRANCH_LAND} AS land_size_are, {_BRANCH_BUILDING} AS building_size_sqm,
        ({_BRANCH_LAND}) IS NOT NULL AND ({_BRANCH_BUILDING}) IS NOT NULL AS sizes_ok
 FROM rows_"""
