@@ -8,7 +8,7 @@ logistic model), so only coefficients reach the driver.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,9 +22,8 @@ from villaledger.schema import CRAWL_ORDER
 from villaledger.sources import sheet as S
 from villaledger.sources.tables import read_table
 
-# The normal-equation solver handles at most 4096 features; locations beyond
-# that would need a different solver, so the fit refuses rather than truncates.
-MAX_LOCATIONS = 4000
+# The normal-equation solver takes at most 4096 features; more are fitted iteratively.
+NORMAL_EQUATION_FEATURES = 4096
 
 HEDONIC_FEATURES = ["log_land", "log_building", "bedrooms", "bathrooms", "pool", "leasehold"]
 
@@ -53,23 +52,21 @@ def sale_price_model(spark: SparkSession, root: str) -> DataFrame:
     and location dummies (all locations but the smallest in binary order).
     Rows: one per feature with its coefficient, then ``r2``."""
     train = hedonic_training_set(read_table(spark, root, "run_listings")).cache()
-    n_locations = train.select("location").distinct().count()
-    if n_locations > MAX_LOCATIONS:
-        raise ValueError(f"{n_locations} locations; the normal-equation fit takes at most {MAX_LOCATIONS} dummies")
-    locations = [r["location"] for r in train.select("location").distinct().orderBy("location").collect()]
-    dummies = locations[1:]
-    cols = HEDONIC_FEATURES + [f"loc={loc}" for loc in dummies]
-    # Locations may differ only in case, so the design columns get positional names.
-    values = [F.col(c) for c in HEDONIC_FEATURES] + [
-        F.when(F.col("location") == F.lit(loc), 1.0).otherwise(0.0) for loc in dummies]
-    safe = [f"f{i}" for i in range(len(cols))]
-    design = train.select("y", *[v.alias(n) for v, n in zip(values, safe)])
-    assembled = VectorAssembler(inputCols=safe, outputCol="features").transform(design)
-    lr = LinearRegression(featuresCol="features", labelCol="y", solver="normal", regParam=0.0,
-                          elasticNetParam=0.0, standardization=False, fitIntercept=True)
+    # In descending order, the dummy that the encoder leaves out is the smallest location's.
+    indexer = StringIndexer(inputCol="location", outputCol="location_no", stringOrderType="alphabetDesc").fit(train)
+    encoded, features = indexer.transform(train), list(HEDONIC_FEATURES)
+    if len(indexer.labels) > 1:
+        encoder = OneHotEncoder(inputCol="location_no", outputCol="dummies", dropLast=True)
+        encoded, features = encoder.fit(encoded).transform(encoded), [*features, "dummies"]
+    cols = HEDONIC_FEATURES + [f"loc={loc}" for loc in indexer.labels[:-1]]
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(encoded)
+    solver = "normal" if len(cols) <= NORMAL_EQUATION_FEATURES else "l-bfgs"
+    lr = LinearRegression(featuresCol="features", labelCol="y", solver=solver, regParam=0.0, tol=1e-9, maxIter=1000,
+                          elasticNetParam=0.0, standardization=solver != "normal", fitIntercept=True)
     model = lr.fit(assembled)
     rows = [("intercept", float(model.intercept))]
-    rows += [(name, float(v)) for name, v in zip(cols, model.coefficients.toArray())]
+    found, own = [(name, float(v)) for name, v in zip(cols, model.coefficients.toArray())], len(HEDONIC_FEATURES)
+    rows += found[:own] + sorted(found[own:])
     rows.append(("r2", float(model.summary.r2)))
     train.unpersist()
     return spark.createDataFrame(rows, "feature string, value double")
