@@ -8,7 +8,7 @@ depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from villaledger.operators.history import ntz
@@ -56,6 +56,4 @@ def approx_top_locations(spark: SparkSession, root: str, share: float = 0.05) ->
     """
     rl = read_table(spark, root, "run_listings")
     counts = rl.groupBy("location").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = F.sum("approx_rows").over(Window.partitionBy())
-    return counts.withColumn("_total", total).filter(F.col("approx_rows") >= F.col("_total") * share) \
-                 .select("location", "approx_rows")
+    return counts.filter(F.col("approx_rows") >= rl.count() * share)

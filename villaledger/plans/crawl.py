@@ -84,7 +84,7 @@ def discover_links(captures: DataFrame, sections: DataFrame,
     return links, problems
 
 
-def detail_fragments(captures: DataFrame, currency: str | None = None) -> DataFrame:
+def parsed_details(captures: DataFrame, currency: str | None = None) -> DataFrame:
     """Fragments of every detail capture, one row per (run_ts, url, currency, attempt);
     with ``currency``, pages of other renderings are not parsed.
 
@@ -97,7 +97,12 @@ def detail_fragments(captures: DataFrame, currency: str | None = None) -> DataFr
     detail = captures.filter(wanted) \
                      .select(*C.DETAIL_KEY, "final_url", "captured_at", "html")
     parsed = with_fragments(detail)
-    return materialize(first_per_key(parsed, C.DETAIL_KEY, ["captured_at", "final_url"]).drop("captured_at"))
+    return first_per_key(parsed, C.DETAIL_KEY, ["captured_at", "final_url"]).drop("captured_at")
+
+
+def detail_fragments(captures: DataFrame) -> DataFrame:
+    """The parsed details, stored for plans that read them more than once."""
+    return materialize(parsed_details(captures))
 
 
 def build_all(captures: DataFrame, sections: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,7 +169,7 @@ def discover_listing_links(spark: SparkSession, root: str) -> DataFrame:
 def extract_detail_fragments(spark: SparkSession, root: str) -> DataFrame:
     """Each detail capture reduced to the seven ordered lists of element text."""
     captures, _ = _inputs(spark, root)
-    return detail_fragments(captures)
+    return parsed_details(captures)
 
 
 def extract_links_from_pages(spark: SparkSession, root: str, container: str = "nav", item: str = "li") -> DataFrame:
@@ -196,7 +201,7 @@ def pair_currency_renderings(spark: SparkSession, root: str) -> DataFrame:
 def first_good_attempt(spark: SparkSession, root: str) -> DataFrame:
     """Per link and run: the earliest attempt (at most 21) whose two renderings are complete."""
     captures, _ = _inputs(spark, root)
-    frags = detail_fragments(captures)
+    frags = parsed_details(captures)
     ok = C.complete_enough(F.col("names"), F.col("codes"), F.col("summary"))
     per_attempt = frags.groupBy("run_ts", "url", "attempt").agg(
         F.sum(F.when(ok & F.col("currency").isin(*C.CURRENCIES), 1).otherwise(0)).alias("_ok"),
@@ -238,7 +243,7 @@ def parse_land_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def _idr_fragments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     captures, sections = _inputs(spark, root)
-    frags = detail_fragments(captures, currency="IDR")
+    frags = parsed_details(captures, currency="IDR")
     return frags, captures, sections
 
 

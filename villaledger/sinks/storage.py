@@ -120,3 +120,18 @@ def read_history(spark: SparkSession, root: str, before: dt.datetime | None = No
     if before is not None:
         versions = [v for v in versions if v[0] < before]
     return spark.read.parquet(versions[-1][1]) if versions else None
+
+
+def restore_backup(spark: SparkSession, archive: str, backup_date: dt.date | None, root: str,
+                   run_ts: dt.datetime | None) -> DataFrame:
+    """Publish the backup of ``backup_date`` as the live history and return it.
+
+    It takes the place of the newest version (or of ``run_ts``, if that is
+    later), whose folder stays.  Raises LookupError, publishing nothing, if the
+    archive has no backup of that date.
+    """
+    p, fs = _hadoop_path(spark, f"{archive}/backup_date={backup_date}")
+    if backup_date is None or not fs.exists(p):
+        raise LookupError(f"no backup of {backup_date}")
+    newest = max([stamp for stamp, _ in list_versions(spark, root)] + ([run_ts] if run_ts else []))
+    return publish_history(spark, spark.read.parquet(str(p)), root, newest)
