@@ -18,16 +18,18 @@ from villaledger.llm.simhash import without_near_duplicates
 from villaledger.llm.store import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LEAST_SCORE = 0.4
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without letters, and those whose letters fit no language well."""
+    """Drops documents in which no language can be told: those without letters.
+
+    Texts of mixed languages have low scores too, so no document goes for its score.
+    """
     model = language.train(docs.where(F.col("doc_id").isNotNull() & ~language.held_out(F.col("doc_id"))))
     found = language.identify(docs.select(COLUMNS), model)
     if model is None:  # nothing is labelled, so nothing can be told apart
         return found.select(COLUMNS)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(COLUMNS)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(COLUMNS)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -87,7 +87,7 @@ class _Reader:
         for index, data in _by_length(pieces):
             for part in range(0, len(data), 8192):
                 some = data[part:part + 8192]
-                scores = np.log(self.model.tagger.predict(some) + 1e-6).sum(1)
+                scores = self.model.tagger.predict(some).sum(1)
                 np.add.at(sums, owner[index[part:part + 8192]], np.hstack([scores, np.full((len(some), 1), some.shape[1])]))
         return sums
 
@@ -106,8 +106,7 @@ class _Reader:
         for i, end in enumerate(ends):
             if end > start:
                 total = self.sums[ids[start:end]].sum(0)
-                score = np.exp((total[:-1] - total[:-1].max()) / total[-1])
-                out[i] = score / score.sum()
+                out[i] = total[:-1] / total[-1]
             start = end
         return out
 
@@ -116,7 +115,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and its ``score`` (0 to 1) for each whole ``text``.
 
     The network labels every byte of every word.  A text's score for a language
-    is the geometric mean of its bytes' probabilities, scaled to a sum of 1.
+    is the mean of its bytes' probabilities, so in a mixed text the language of
+    most of it wins.
     A text that is null or has no letters, or any text without a model, gets
     ``und`` and 0.  Every row gives one row; clashing columns are replaced.
     """
