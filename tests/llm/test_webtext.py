@@ -23,6 +23,16 @@ def test_regions_of_short_links_go_and_of_text_stay():
     assert main_text(html) == f"{LONG}\n{LONG}\nYes."
 
 
+def test_missing_end_tags_hide_no_more_than_their_element():
+    for aside in (f"<p class=ad>{LONG}", f"<p class=notice><b>{LONG}", f"<ul><li class=share>{LONG}<li>item</ul>",
+                  f"<div><span class=ad>{LONG}</div>", f"<div><aside>{LONG}</div>", f"<div><form><p>{LONG}</div></form>",
+                  f"<table><tr><td class=ad>{LONG}<tr><td>item</table>", f"<div class=ad><p>{LONG}</span></p></b>{LONG}</div>"):
+        text = main_text(f"<html><head><title>T</title><body><main>{aside}<p>{LONG}<p>Yes.")
+        assert text.removeprefix("item\n") == f"{LONG}\nYes.", aside
+    assert main_text(f"<head><meta charset=utf-8><style>p{{}}</style><p>{LONG}") == LONG
+    assert main_text(f"<h2>{LONG} <span class=ad>no</h2><p>{LONG}") == f"{LONG}\n{LONG}"
+
+
 def test_odd_pages(spark):
     bodies = [None, "", "<p>", "plain &lt;text&gt;", "<script>unclosed", "<p>one</b></div></p>two", page(f"<p>{LONG}</p>" * 5000),
               "<article>One word</article>", "< & >", "<nav>only a menu</nav>"]

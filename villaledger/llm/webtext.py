@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,6 +30,14 @@ ASIDE_NAMES = frozenset(
 #: Elements that hold one region of a page.
 REGIONS = frozenset("article body div main section td".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose end tag may be missing: a sibling's start ends them, within the given parents.
+OPTIONAL_ENDS = [(frozenset(siblings.split()), frozenset(parents.split())) for siblings, parents in [
+    ("li", "ul ol menu"), ("dt dd", "dl"), ("option", "select datalist"), ("td th", "tr table"), ("tr", "table"),
+    ("thead tbody tfoot", "table")]]
+PARAGRAPH, HEAD = frozenset(["p"]), frozenset(["head"])
+HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
+#: Only a table's own end tags reach out of its cells.
+CELLS, TABLE = frozenset("td th caption".split()), frozenset("caption table tbody td tfoot th thead tr".split())
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: The Gaussian weights of lines one and two away.
 KERNEL = np.exp(-0.5 * np.arange(1, 3) ** 2)
@@ -41,50 +50,73 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
-        self.tags, self.regions, self.open = 1, 1, [("", 0)]
-        self.skipped, self.depth = "", 0
+        self.tags, self.regions, self.region = 1, 1, 0
+        self.open = [("", 0, False)]  # open elements: name, region, and whether they are left out
+        self.names = Counter()  # of the open elements
 
     def end_line(self) -> None:
+        """Ends the line, unless what is open is left out and the line may go on after it."""
+        if self.open[-1][2]:
+            return
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.tags, self.open[-1][1]))
+            self.lines.append((text, self.tags, self.region))
             self.tags = 1
         self.parts = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            self.depth += tag == self.skipped
+    def end_elements(self, names: frozenset[str], within: frozenset[str]) -> None:
+        """Ends the innermost open element of ``names`` and all inside it, unless one of ``within`` comes first."""
+        if names.isdisjoint(self.names):
             return
+        for at in range(len(self.open) - 1, 0, -1):
+            name = self.open[at][0]
+            if name in names:
+                for ended, _, _ in self.open[at:]:
+                    self.names[ended] -= 1
+                    if not self.names[ended]:
+                        del self.names[ended]
+                del self.open[at:]
+                return
+            if name in within:
+                return
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_CONTENT:
+            self.end_elements(HEAD, BLOCKS)
         if tag in BLOCKS:
             self.end_line()
-        elif tag == "br":
-            self.parts.append(" ")
-        self.tags += 1
+            self.end_elements(PARAGRAPH, BLOCKS)
+            for siblings, parents in OPTIONAL_ENDS:
+                if tag in siblings:
+                    self.end_elements(siblings, parents)
+            self.end_line()
+        _, region, left_out = self.open[-1]
+        if not left_out:
+            self.tags += 1
+            if tag == "br":
+                self.parts.append(" ")
         if tag in EMPTY:
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        if tag in ASIDES or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(
-                x.lower() for x in NAME.findall(names)):
-            self.skipped, self.depth = tag, 1
-        elif tag in REGIONS:
-            self.open.append((tag, self.regions))
-            self.regions += 1
+        left_out = left_out or tag in ASIDES or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(
+            x.lower() for x in NAME.findall(names))
+        if tag in REGIONS and not left_out:
+            region, self.regions = self.regions, self.regions + 1
+        self.open.append((tag, region, left_out))
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
+        self.tags += not self.open[-1][2]
+        if tag in BLOCKS:
+            self.end_line()
+        within = frozenset() if tag in TABLE else CELLS if tag in BLOCKS or tag in ASIDES else BLOCKS
+        self.end_elements(frozenset([tag]), within)
         if tag in BLOCKS:
             self.end_line()
-        self.tags += 1
-        if tag in REGIONS and any(tag == name for name, _ in self.open):
-            while self.open.pop()[0] != tag:
-                pass
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.open[-1][2]:
             self.parts.append(data)
+            self.region = self.open[-1][1]
 
 
 def _content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
