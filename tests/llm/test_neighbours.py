@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from villaledger.llm import neighbours
 from villaledger.llm.neighbours import nearest_neighbours
+from villaledger.llm.postings import PostingLists
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -56,6 +57,13 @@ def test_copies_and_ties_go_to_the_smaller_id(spark):
     assert got == brute_force(rows)
 
 
+def test_a_query_in_a_small_list_of_its_own_gets_all_its_neighbours(spark, monkeypatch):
+    lists = PostingLists(np.eye(2), np.array([[1], [0]]), ratio=1.0, beam=2)
+    monkeypatch.setattr(PostingLists, "fit", lambda *_: lists)
+    rows = [(i, [i / 1e4, 1.0] if i < 3 else [1.0, i / 1e4], 0) for i in range(120)]
+    assert [j for j, _ in searched(spark, rows)[0]] == [1, 2, 119, 118, 117]
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0], 1), (0, [1.0, 0.0], 1), (1, [1.0, 1.0], 1), (50, None, 1), (100, [0.0, 0.0], 1), (2, [nan, 1.0], 1),

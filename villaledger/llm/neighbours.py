@@ -41,6 +41,29 @@ def _best(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame(columns=["node", "ids", "score"], dtype=object)
 
 
+def _search(entries: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """For each query's node, the ``best`` k of the vectors in the lists that it opens."""
+    spark, queries = entries.sparkSession, stored(queries, "opened-lists")
+    # At most MOST_LISTS rows each.
+    held, asking = (Counter({r.list: r["count"] for r in x.groupBy("list").count().collect()}) for x in (entries, queries))
+    parts = spark.createDataFrame([(n, -(-held[n] // LIST_PART), -(-asking[n] // QUERY_PART)) for n in held & asking],
+                                  "list int, rows int, columns int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    one = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    entries = entries.join(parts, "list").withColumn("row", one("rows")).withColumn("column", every("columns"))
+    queries = queries.join(parts, "list").withColumn("column", one("columns")).withColumn("row", every("rows"))
+    cell = ["list", "row", "column"]
+    found = entries.select(*cell, "embedding", "ids").groupBy(*cell).cogroup(
+        queries.select(*cell, "embedding", "node").groupBy(*cell)).applyInPandas(
+        lambda v, q: _best(v, q, k), "node string, ids array<long>, score double")
+
+    found = found.select("node", F.explode("ids").alias("vec_id"), "score").groupBy("node", "vec_id").agg(
+        F.max("score").alias("score"))
+    order = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "vec_id"))
+    return stored(found.withColumn("at", order).where(F.col("at") <= k).groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("at", "vec_id", "score"))).alias("best")), "nearest")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, sample: int = SAMPLE) -> DataFrame:
     """The ``k`` nearest rows by cosine for each row of ``vectors`` that ``is_query`` selects.
 
@@ -50,7 +73,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, sample:
     whose vec_id is null or whose vector is null, zero, has a component that is
     null or not finite, or is not of the most common length.  A query with fewer
     than ``k`` other rows gets them all.  Rows with equal id and vector count
-    once.
+    once.  Where the lists that a search opens hold fewer than ``k`` others, it
+    opens all of them.
 
     About ``sample`` vectors, drawn by hash, fix the centroids of balanced
     posting lists and how many of them a search opens.  All vectors are indexed:
@@ -91,26 +115,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, sample:
         return pd.Series(PostingLists(*shared.value).search(unit(_rows(embedding))))
 
     entries = stored(entries.withColumn("list", F.explode(held_by("embedding"))), "posting-lists")
-    queries = stored(queries.withColumn("list", F.explode(opened("embedding"))), "opened-lists")
-    # At most MOST_LISTS rows each.
-    held, asking = (Counter({r.list: r["count"] for r in x.groupBy("list").count().collect()}) for x in (entries, queries))
-    parts = spark.createDataFrame([(n, -(-held[n] // LIST_PART), -(-asking[n] // QUERY_PART)) for n in held & asking],
-                                  "list int, rows int, columns int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    one = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    entries = entries.join(parts, "list").withColumn("row", one("rows")).withColumn("column", every("columns"))
-    queries = queries.join(parts, "list").withColumn("column", one("columns")).withColumn("row", every("rows"))
-    cell = ["list", "row", "column"]
-    found = entries.select(*cell, "embedding", "ids").groupBy(*cell).cogroup(
-        queries.select(*cell, "embedding", "node").groupBy(*cell)).applyInPandas(
-        lambda v, q: _best(v, q, k + 1), "node string, ids array<long>, score double")
-
-    found = found.select("node", F.explode("ids").alias("vec_id"), "score").groupBy("node", "vec_id").agg(
-        F.max("score").alias("score"))
-    order = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "vec_id"))
-    best = found.withColumn("at", order).where(F.col("at") <= k + 1).groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("at", "vec_id", "score"))).alias("best"))
+    best = _search(entries, queries.withColumn("list", F.explode(opened("embedding"))), k + 1)
+    if len(index.centroids) > 1:
+        few = stored(queries.join(best.where(F.size("best") > k), "node", "left_anti"), "few-found")
+        if not few.isEmpty():
+            everywhere = F.explode(F.sequence(F.lit(0), F.lit(len(index.centroids) - 1)))
+            best = best.where(F.size("best") > k).unionByName(
+                _search(entries, few.withColumn("list", everywhere), k + 1))
     others = F.slice(F.filter("best", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
-    return (asked.withColumnRenamed("vec_id", "query_id").distinct().join(stored(best, "nearest"), "node")
+    return (asked.withColumnRenamed("vec_id", "query_id").distinct().join(best, "node")
             .select("query_id", F.posexplode(others).alias("at", "found"))
             .select("query_id", (F.col("at") + 1).alias("rank"), "found.vec_id", "found.score"))
