@@ -140,7 +140,7 @@ def replay_runs(run_listings: DataFrame, prev: DataFrame, last_run: dt.datetime
     """Merge every run of ``run_listings`` into ``prev`` in time order, in closed form.
 
     Merging runs one at a time is a fold, but its result has a direct
-    description, which is what this computes with one aggregation per code
+    description, which is what this computes with aggregations per code
     and one outer join:
 
     * first seen: the history's value when not null, else the code's first run;
@@ -162,25 +162,24 @@ def replay_runs(run_listings: DataFrame, prev: DataFrame, last_run: dt.datetime
     if last_run is None:
         return old.select(*by, *HISTORY_COLUMNS)
     extra = [last_run.alias("_last_of")] if isinstance(last_run, Column) else []
+    # Whole rows are shuffled once, one for each code and task: the first card of the latest run.
     rows = run_listings.select(*by, "run_ts", *order, *LISTING_COLUMNS, *extra)
-    seen = first_per_key(rows, [*by, "run_ts", "code"], list(order))
-    others = [c for c in LISTING_COLUMNS if c != "code"]
-    per_code = seen.groupBy(*by, "code").agg(
+    newest = -F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("run_ts"))
+    latest = first_per_key(rows, [*by, "code"], [newest, *order])
+    # First dates and prices come from every run, but need few columns.
+    prices = first_per_key(run_listings.select(*by, "run_ts", "code", *order, "last_price_usd", "last_price_idr"),
+                           [*by, "run_ts", "code"], list(order))
+    firsts = prices.groupBy(*[F.col(b).alias(f"f_{b}") for b in by], F.col("code").alias("f_code")).agg(
         F.min("run_ts").alias("_first_run"),
-        F.max(F.struct(F.col("run_ts").alias("_r"), F.struct(*others).alias("_row"))).alias("_latest"),
-        F.min_by("last_price_usd", F.when(F.col("last_price_usd").isNotNull(), F.col("run_ts")))
-         .alias("_first_usd"),
-        F.min_by("last_price_idr", F.when(F.col("last_price_idr").isNotNull(), F.col("run_ts")))
-         .alias("_first_idr"),
-        *([F.max("_last_of").alias("_last_of")] if extra else []),
-    )
-    n = per_code.select(
-        *[F.col(b).alias(f"n_{b}") for b in by],
-        F.col("code").alias("n_code"), "_first_run", "_first_usd", "_first_idr",
-        F.col("_latest._r").alias("_last_run"),
-        *[F.col(f"_latest._row.{c}").alias(f"n_{c}") for c in others],
-        *([F.col("_last_of")] if extra else []),
-        F.lit(True).alias("_in_new"))
+        *[F.min_by(price, F.when(F.col(price).isNotNull(), F.col("run_ts"))).alias(name)
+          for price, name in (("last_price_usd", "_first_usd"), ("last_price_idr", "_first_idr"))])
+    same = F.col("code").eqNullSafe(F.col("f_code"))
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"f_{b}"))
+    n = latest.join(firsts, same).select(
+        *[F.col(b).alias(f"n_{b}") for b in by], "_first_run", "_first_usd", "_first_idr",
+        F.col("run_ts").alias("_last_run"), *[F.col(c).alias(f"n_{c}") for c in LISTING_COLUMNS],
+        *(["_last_of"] if extra else []), F.lit(True).alias("_in_new"))
     o = old.select(*[F.col(b).alias(f"o_{b}") for b in by], *[F.col(c).alias(f"o_{c}") for c in HISTORY_COLUMNS])
     cond = F.col("n_code") == F.col("o_code")
     for b in by:
