@@ -1,7 +1,6 @@
 """Keep-first and de-duplication operators.
 
-"Keep the first row per key" is the reference semantics of both the history
-upsert and the per-run sighting.  It is written as a grouped ``min`` over a
+Both the history upsert and the per-run sighting keep the first row per key.  It is written as a grouped ``min`` over a
 struct whose leading fields are the ordering columns.  That aggregate is
 combined map-side before the shuffle, so a hot key (the promoted listing sits
 on every index page) never lands whole in one task.
