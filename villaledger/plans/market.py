@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from villaledger.operators.history import ntz
 from villaledger.operators.keys import latest_per_key, sightings
-from villaledger.operators.stats import exact_percentiles
+from villaledger.operators.stats import exact_median_of_many, exact_percentiles
 from villaledger.plans.common import LATEST_RUN_SQL, SIGHTINGS_SQL, latest_run
 from villaledger.sources.tables import read_table
 
@@ -126,8 +126,8 @@ def _fx_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fx_rates(pairs: DataFrame) -> DataFrame:
-    stats = exact_percentiles(pairs, ["run_ts"], "ratio", {"median_rate": 0.5}, count="pairs",
-                              minimum="min_rate", maximum="max_rate")
+    stats = exact_median_of_many(pairs, ["run_ts"], "ratio", median="median_rate", count="pairs",
+                                 minimum="min_rate", maximum="max_rate")
     return stats.select("run_ts", "pairs", "min_rate", "median_rate", "max_rate")
 
 
