@@ -23,12 +23,30 @@ def test_regions_of_short_links_go_and_of_text_stay():
     assert main_text(html) == f"{LONG}\n{LONG}\nYes."
 
 
+def test_short_parts_of_an_article_stay():
+    parts = """<table><tr><th>Width</th><td>12 cm</td></tr><tr><th>Height<td><a href=/h>9 cm</a></table><div>Short.</div>
+        <section><h2>Parts</h2><ul><li>lid<li>box</ul></section><div><div><p>Yes.</p></div></div>"""
+    want = f"{LONG}\nWidth\n12 cm\nHeight\n9 cm\nShort.\nParts\nlid\nbox\nYes.\n{LONG}"
+    for block in ("article", "main", "div", "section", "div role=main", "div class=entry-content"):
+        html = f"<{block}><p>{LONG}</p>{parts}<p>{LONG}</p></{block.split()[0]}>"
+        assert main_text(page(html)) == want, block
+    assert main_text(page(f"<article><div>{LONG}</div><div>Short.</div></article>")) == f"{LONG}\nShort."
+
+
+def test_short_parts_outside_an_article_stay_unless_they_are_links():
+    links = "<div>" + "".join(f"<div><a href='{i}'>Link {i}</a></div>" for i in range(12)) + "</div>"
+    assert main_text(page(f"{links}<p>{LONG}</p><table><tr><th>Width<td>12 cm</table>{links}")) == f"{LONG}\nWidth\n12 cm"
+    between = f"<div>{LONG}</div><div>Short.</div>{links}<div>{LONG}</div>"
+    for html in (between, f"<div>{between}</div>", f"<div id=content>{links}{between}</div>"):
+        assert main_text(page(html)) == f"{LONG}\nShort.\n{LONG}"
+
+
 def test_missing_end_tags_hide_no_more_than_their_element():
     for aside in (f"<p class=ad>{LONG}", f"<p class=notice><b>{LONG}", f"<ul><li class=share>{LONG}<li>item</ul>",
                   f"<div><span class=ad>{LONG}</div>", f"<div><aside>{LONG}</div>", f"<div><form><p>{LONG}</div></form>",
                   f"<table><tr><td class=ad>{LONG}<tr><td>item</table>", f"<div class=ad><p>{LONG}</span></p></b>{LONG}</div>"):
         text = main_text(f"<html><head><title>T</title><body><main>{aside}<p>{LONG}<p>Yes.")
-        assert text.removeprefix("item\n") == f"{LONG}\nYes.", aside
+        assert text == ("item\n" if "item" in aside else "") + f"{LONG}\nYes.", aside
     assert main_text(f"<head><meta charset=utf-8><style>p{{}}</style><p>{LONG}") == LONG
     assert main_text(f"<h2>{LONG} <span class=ad>no</h2><p>{LONG}") == f"{LONG}\n{LONG}"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -29,6 +30,10 @@ ASIDE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 #: Elements that hold one region of a page.
 REGIONS = frozenset("article body div main section td".split())
+#: Elements and roles that hold one article: all in them is one region.
+ARTICLES = frozenset(["article", "main"])
+#: Words in the class or id of other regions that hold an article.
+CONTENT_NAMES = frozenset("article content entry main post story".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose end tag may be missing: a sibling's start ends them, within the given parents.
 OPTIONAL_ENDS = [(frozenset(siblings.split()), frozenset(parents.split())) for siblings, parents in [
@@ -43,6 +48,15 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 KERNEL = np.exp(-0.5 * np.arange(1, 3) ** 2)
 
 
+@dataclass
+class _Region:
+    """Part of a page: the region around it, its kind (an element of REGIONS or content), and its characters."""
+    parent: int
+    kind: str
+    chars: int = 0
+    linked: int = 0  # characters in links
+
+
 class _Lines(HTMLParser):
     """Collects a page's lines from parser events: text, tags met in it, and region."""
 
@@ -50,7 +64,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
-        self.tags, self.regions, self.region = 1, 1, 0
+        self.tags, self.region = 1, 0
+        self.regions = [_Region(0, "body")]  # an outer region comes before those in it
         self.open = [("", 0, False)]  # open elements: name, region, and whether they are left out
         self.names = Counter()  # of the open elements
 
@@ -97,10 +112,16 @@ class _Lines(HTMLParser):
         if tag in EMPTY:
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        roles = " ".join(v for k, v in attrs if v and k == "role").lower().split()
         left_out = left_out or tag in ASIDES or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(
             x.lower() for x in NAME.findall(names))
-        if tag in REGIONS and not left_out:
-            region, self.regions = self.regions, self.regions + 1
+        if tag in REGIONS and not left_out and self.regions[region].kind not in ARTICLES:
+            words = {x.lower() for x in NAME.findall(names)}
+            kind = "main" if "main" in roles or "article" in roles else tag
+            if kind not in ARTICLES and tag != "body" and not CONTENT_NAMES.isdisjoint(words):
+                kind = "content"
+            self.regions.append(_Region(region, kind))
+            region = len(self.regions) - 1
         self.open.append((tag, region, left_out))
         self.names[tag] += 1
 
@@ -117,6 +138,9 @@ class _Lines(HTMLParser):
         if not self.open[-1][2]:
             self.parts.append(data)
             self.region = self.open[-1][1]
+            size = len(data.strip())
+            self.regions[self.region].chars += size
+            self.regions[self.region].linked += size * ("a" in self.names)
 
 
 def _content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
@@ -141,6 +165,33 @@ def _content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
     return set(regions[smooth >= threshold].tolist())
 
 
+def _with_nested(regions: list[_Region], content: set[int]) -> set[int]:
+    """``content`` and the regions that belong to it, however short their lines are.
+
+    These are all regions within one of ``content``, and what lies between two
+    regions with content or beside one in a block named as content.  There and in
+    the page's body, which may hold menus too, regions made of links stay out.
+    """
+    chars, linked = [r.chars for r in regions], [r.linked for r in regions]
+    first, last = {}, {}  # the parts of a region that have content
+    for i in range(len(regions) - 1, 0, -1):
+        parent = regions[i].parent
+        chars[parent] += chars[i]
+        linked[parent] += linked[i]
+        if i in content or i in first:
+            first[parent] = i
+            last.setdefault(parent, i)
+    kept, whole = set(content), set()
+    for i, region in enumerate(regions):
+        parent = region.parent
+        if parent in whole or i in content and region.kind != "body":
+            whole.add(i)
+        elif region.kind == "content" and i in first or i and 2 * linked[i] <= chars[i] and (
+                parent in kept or first.get(parent, i) < i < last.get(parent, i)):
+            kept.add(i)
+    return kept | whole
+
+
 def main_text(html: str | None) -> str:
     """The page's content lines, joined by line breaks."""
     page = _Lines()
@@ -149,7 +200,7 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    content = _content_regions(page.lines)
+    content = _with_nested(page.regions, _content_regions(page.lines))
     return "\n".join(text for text, _, region in page.lines if region in content)
 
 
@@ -162,7 +213,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     by element, class, id or role.  Of the rest, those regions are kept that
     have a line with much text for its tags: the ratio is smoothed over
     the region's neighbouring lines and split into two clusters.  All lines of a kept region
-    stay, short ones too, in page order.  A null or empty page, or one without
+    and of the regions in it stay, short ones too, in page order: an article
+    keeps its tables, lists and sections.  A null or empty page, or one without
     content, gives an empty text.  Every row gives one row; clashing columns
     are replaced.
     """
