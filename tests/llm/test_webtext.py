@@ -41,6 +41,22 @@ def test_short_parts_outside_an_article_stay_unless_they_are_links():
         assert main_text(page(html)) == f"{LONG}\nShort.\n{LONG}"
 
 
+def test_names_do_not_remove_the_article():
+    rest = f"<div class=comments><article class=comment><p>{LONG * 9}</article></div><div class=ad>{LONG}</div>"
+    for start in ("div class='content has-sidebar'", "main class=no-sidebar", "article class='post comment-open'",
+                  "article class='post share'", "main id=search", "div class='post with-ads'"):
+        html = f"<{start}><h1>Title</h1><p>{LONG}</p><p class=ad>{LONG}</p></{start.split()[0]}>"
+        assert main_text(page(html + rest)) == f"Title\n{LONG}", start
+    for start in ("div class='page sidebar'", "div class=widget><div class=notice", "section id=search"):
+        html = f"<{start}><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p class=ad>No.</p></{start.split()[0]}></div>"
+        assert main_text(page(html + "<div class=ad>No.</div>")) == f"Title\n{LONG}\n{LONG}", start
+    inner = f"<main><h1>Title</h1><div class=widget><p>{LONG}</p><p>{LONG}</p></div></main>"
+    assert main_text(page(inner + rest)) == f"Title\n{LONG}\n{LONG}"
+    assert main_text(page("<div class=menu><a href=/>Home</a> <a href=/b>Blog</a></div>")) == ""
+    reply = f"<article><p>{LONG}</p><article class=comment><p>{LONG}</p></article></article>"
+    assert main_text(page(reply)) == LONG
+
+
 def test_missing_end_tags_hide_no_more_than_their_element():
     for aside in (f"<p class=ad>{LONG}", f"<p class=notice><b>{LONG}", f"<ul><li class=share>{LONG}<li>item</ul>",
                   f"<div><span class=ad>{LONG}</div>", f"<div><aside>{LONG}</div>", f"<div><form><p>{LONG}</div></form>",

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -22,12 +23,17 @@ BLOCKS = frozenset(
 ASIDES = frozenset(
     "aside button canvas datalist dialog fieldset footer form head header iframe menu nav noscript object script select "
     "style svg template textarea title".split())
-#: The same for elements with such a word in their class, id or role.
+#: The same for elements with such a word in their class, id or role, unless they hold the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies disclaimer disqus footer header masthead menu nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted promotion related replies reply respond search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: Words that begin or end a class which tells an element's state and doesn't name it, such as has-sidebar.
+STATE_STARTS = frozenset("has hide no not show with without".split())
+STATE_ENDS = frozenset("closed disabled enabled free open".split())
+#: An element with this share of the text is no aside, whatever its name.
+MOST = 0.8
 #: Elements that hold one region of a page.
 REGIONS = frozenset("article body div main section td".split())
 #: Elements and roles that hold one article: all in them is one region.
@@ -48,6 +54,22 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 KERNEL = np.exp(-0.5 * np.arange(1, 3) ** 2)
 
 
+@lru_cache(4096)
+def _words(names: str) -> frozenset[str]:
+    """The lower-case words of classes, ids and roles, without those that tell a state."""
+    tokens = [[x.lower() for x in NAME.findall(token)] for token in names.split()]
+    return frozenset(x for words in tokens if words and not (
+        len(words) > 1 and (words[0] in STATE_STARTS or words[-1] in STATE_ENDS)) for x in words)
+
+
+@dataclass
+class _Named:
+    """An element named as an aside: the one around it, and its characters outside links, in all and in articles."""
+    around: int
+    chars: int = 0
+    article: int = 0
+
+
 @dataclass
 class _Region:
     """Part of a page: the region around it, its kind (an element of REGIONS or content), and its characters."""
@@ -58,15 +80,22 @@ class _Region:
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines from parser events: text, tags met in it, and region."""
+    """Collects a page's lines from parser events: text, tags met in it, and region.
+
+    Elements named as asides are left out, but for those whose numbers are in ``kept``.
+    """
 
-    def __init__(self):
+    def __init__(self, kept: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags, self.region = 1, 0
         self.regions = [_Region(0, "body")]  # an outer region comes before those in it
-        self.open = [("", 0, False)]  # open elements: name, region, and whether they are left out
+        self.kept = kept
+        self.named = [_Named(0)]  # the first one stands for the page
+        # Open elements: name, region, whether they are left out, the innermost one named as an aside (-1 within
+        # elements that are never text), and whether an article holds them that no such name surrounds.
+        self.open = [("", 0, False, 0, False)]
         self.names = Counter()  # of the open elements
 
     def end_line(self) -> None:
@@ -85,7 +114,7 @@ class _Lines(HTMLParser):
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name in names:
-                for ended, _, _ in self.open[at:]:
+                for ended, *_ in self.open[at:]:
                     self.names[ended] -= 1
                     if not self.names[ended]:
                         del self.names[ended]
@@ -104,25 +133,32 @@ class _Lines(HTMLParser):
                 if tag in siblings:
                     self.end_elements(siblings, parents)
             self.end_line()
-        _, region, left_out = self.open[-1]
+        _, region, left_out, named, article = self.open[-1]
         if not left_out:
             self.tags += 1
             if tag == "br":
                 self.parts.append(" ")
         if tag in EMPTY:
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        words = _words(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
         roles = " ".join(v for k, v in attrs if v and k == "role").lower().split()
-        left_out = left_out or tag in ASIDES or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(
-            x.lower() for x in NAME.findall(names))
-        if tag in REGIONS and not left_out and self.regions[region].kind not in ARTICLES:
-            words = {x.lower() for x in NAME.findall(names)}
-            kind = "main" if "main" in roles or "article" in roles else tag
-            if kind not in ARTICLES and tag != "body" and not CONTENT_NAMES.isdisjoint(words):
-                kind = "content"
+        kind = "main" if "main" in roles or "article" in roles else tag
+        outer = self.regions[region].kind
+        if tag in ASIDES:
+            left_out, named = True, -1
+        elif tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(words):
+            # An article in another one may be a comment on it; any other is more than its name.
+            if named >= 0 and (kind not in ARTICLES or outer == "article"):
+                self.named.append(_Named(named))
+                named = len(self.named) - 1
+                left_out = left_out or named not in self.kept
+        elif tag in REGIONS and kind not in ARTICLES and tag != "body" and not CONTENT_NAMES.isdisjoint(words):
+            kind = "content"
+        if tag in REGIONS and not left_out and outer not in ARTICLES:
             self.regions.append(_Region(region, kind))
             region = len(self.regions) - 1
-        self.open.append((tag, region, left_out))
+        article = article or named == 0 and tag in REGIONS and (kind in ARTICLES or kind == "content")
+        self.open.append((tag, region, left_out, named, article))
         self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -135,14 +171,36 @@ class _Lines(HTMLParser):
             self.end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        _, region, left_out, named, article = self.open[-1]
+        size = len(data.strip())
+        if named >= 0 and "a" not in self.names:
+            self.named[named].chars += size
+            self.named[named].article += size * article
+        if not left_out:
             self.parts.append(data)
-            self.region = self.open[-1][1]
-            size = len(data.strip())
+            self.region = region
             self.regions[self.region].chars += size
             self.regions[self.region].linked += size * ("a" in self.names)
 
 
+def _misnamed(named: list[_Named]) -> frozenset[int]:
+    """Which elements named as asides hold most of the articles' text, or of the page's if it has no article."""
+    for element in reversed(named[1:]):
+        named[element.around].chars += element.chars
+        named[element.around].article += element.article
+    page = named[0]
+    return frozenset(i for i, x in enumerate(named) if i and (
+        x.article >= MOST * page.article if page.article else x.chars >= MOST * page.chars > 0))
+
+
+def _read(html: str, kept: frozenset[int] = frozenset()) -> _Lines:
+    page = _Lines(kept)
+    page.feed(html)
+    page.close()
+    page.end_line()
+    return page
+
+
 def _content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
     """Regions with a line whose smoothed text-to-tag ratio is in the upper of two clusters."""
     ratio = np.array([len(text) / tags for text, tags, _ in lines])
@@ -194,10 +252,9 @@ def _with_nested(regions: list[_Region], content: set[int]) -> set[int]:
 
 def main_text(html: str | None) -> str:
     """The page's content lines, joined by line breaks."""
-    page = _Lines()
-    page.feed(html or "")
-    page.close()
-    page.end_line()
+    page = _read(html or "")
+    if kept := _misnamed(page.named):
+        page = _read(html, kept)
     if not page.lines:
         return ""
     content = _with_nested(page.regions, _content_regions(page.lines))
@@ -210,7 +267,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Text is read line by line, a line being what stands between the tags of
     block elements, with white space collapsed and character references
     decoded.  Menus, forms, scripts, adverts, comments and the like are known
-    by element, class, id or role.  Of the rest, those regions are kept that
+    by element, class, id or role; a name alone removes neither an article nor
+    an element with most of the text.  Of the rest, those regions are kept that
     have a line with much text for its tags: the ratio is smoothed over
     the region's neighbouring lines and split into two clusters.  All lines of a kept region
     and of the regions in it stay, short ones too, in page order: an article
