@@ -40,6 +40,17 @@ def test_values_change_within_their_format_and_stay_linked(spark):
     assert replaced(spark, [text], key="another")[0][0] != first
 
 
+def test_card_numbers_next_to_other_numbers(spark):
+    card, plain, short = "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005"
+    around = [(card, "", " 12/27"), (plain, "", " 123"), (plain, "2 ", ""), (card, "", " 123"), (card, "1234 ", " 12 27"),
+              (short, "7 ", " 1234"), (plain, "", "-123"), (card, "", " " + plain[:-1] + "2"), (plain, "1987-02-30 ", "")]
+    alone = dict(zip((card, plain, short), (t for t, _ in replaced(spark, [card, plain, short]))))
+    assert all(luhn(new) and new != old for old, new in alone.items())
+    got = replaced(spark, [before + number + after for number, before, after in around])
+    assert got == [(before + alone[number] + after, 1) for number, before, after in around]
+    assert replaced(spark, [f"{plain} {card} {short}"]) == [(" ".join(alone[x] for x in (plain, card, short)), 3)]
+
+
 def test_different_values_stay_different(spark):
     """The permutation covers its whole domain: all dates of three years, all last octets."""
     texts = [str(date(1999, 1, 1) + timedelta(i)) for i in range(1000)] + [f"192.168.7.{i}" for i in range(256)]

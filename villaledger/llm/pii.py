@@ -23,6 +23,10 @@ PATTERNS = {
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 PATTERN = "|".join(PATTERNS.values())
+# Numbers written as cards are, wherever a group of digits starts: other short numbers may stand next to them.
+CARD_START, CARD_END = r"(?<!\w)(?<!(?<!\d)-)", r"(?!\w)(?!-(?!\d))"
+GROUPED_CARD = (rf"{CARD_START}(?=(\d{{13,19}}{CARD_END}|\d{{4}}(?:[ -]\d{{4}}){{3}}(?:[ -]\d{{3}})?{CARD_END}"
+                rf"|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}{CARD_END}))")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -137,13 +141,30 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(_luhn(_digits(value), 0) % 10 == 0, _card(value, key)))
 
 
+def _pattern(text: Column) -> Column:
+    """The pattern of what to replace in ``text``, with the valid card numbers in it by value.
+
+    A pattern can't tell whether a number is valid, so it could end a card number
+    at the wrong group of digits.
+    """
+    grouped = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(GROUPED_CARD), F.lit(1)), lambda v: F.array(
+        F.regexp_replace(v, r"\A(\d{4}(?:[ -]\d{4}){3})[ -]\d{3}\z", "$1"), v)))  # the last three may be a security code
+    others = F.filter(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)),
+                      lambda v: v.rlike(rf"\A(?:{PATTERNS['card']})\z"))
+    valid = F.filter(F.array_distinct(F.concat(grouped, others)), lambda v: _luhn(_digits(v), 0) % 10 == 0)
+    rest = "|".join(p for kind, p in PATTERNS.items() if kind != "card")
+    return _let(valid, lambda v: F.when(F.size(v) > 0, F.concat(
+        F.lit(f"{rest}|{CARD_START}(?:"), F.array_join(v, "|"), F.lit(f"){CARD_END}"))).otherwise(F.lit(rest)))
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and ``n_replaced`` added.
 
     Found are e-mail addresses (the part before @ is replaced), quoted secrets
     after a word such as token, phone numbers with a country code, IPv4
     addresses, ISO dates and card numbers.  Addresses, dates and card numbers
-    must be valid, or they stay.  A pseudonym has its value's format, is valid
+    must be valid, or they stay; a card number is also found next to other
+    numbers, such as its expiry date.  A pseudonym has its value's format, is valid
     like it, and under one ``key`` is the same in all documents, so equal
     values stay linked.  Different values of a kind and format never meet.
     Dates stay within their 72,900-day span, which first ends in August 2099.
@@ -152,13 +173,15 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     0; every row gives one row, and a column ``n_replaced`` is replaced.
     """
     text = F.col("text")
-    new = F.transform(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)),
-                      lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
-    found = docs.withColumn("n_replaced", F.when(text.rlike("[0-9@\"]"), new))
-    between = F.split(text, PATTERN, -1)
-    pairs = F.zip_with(between, F.col("n_replaced"),
+    parts = _let(_pattern(text), lambda pattern: F.struct(
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)),
+                    lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new"))).alias("values"),
+        F.split(text, pattern, -1).alias("between")))
+    found = docs.withColumn("n_replaced", F.when(text.rlike("[0-9@\"]"), parts))
+    values = F.col("n_replaced.values")
+    pairs = F.zip_with(F.col("n_replaced.between"), values,
                        lambda gap, v: F.concat(gap, F.coalesce(v["new"], v["old"], F.lit(""))))
-    changed = F.size(F.filter(F.col("n_replaced"), lambda v: v["new"].isNotNull()))
+    changed = F.size(F.filter(values, lambda v: v["new"].isNotNull()))
     return found.withColumns({
         "text": F.when(changed > 0, F.array_join(pairs, "")).otherwise(text),
         "n_replaced": F.greatest(changed, F.lit(0)).cast("long")})
