@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from villaledger.llm.bytegru import ByteTagger
-from villaledger.llm.language import held_out, identify, train
+from villaledger.llm.language import held_out, identify, train, training_words
 
 
 def test_gradients_match_differences():
@@ -43,6 +43,31 @@ def test_held_out_accuracy(spark, data_dir):
     assert identify(docs.limit(0), model).count() == 0
 
 
+def made_up(spark, lang, rows, letters):
+    """Texts of 40 words over a few letters."""
+    word = lambda i: F.translate(F.substring(F.sha2(F.concat_ws(" ", "id", i), 256), 1, 5), "0123456789abcdef", letters * 4)
+    words = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: word(i.cast("string")))
+    return spark.range(rows).select(F.array_join(words, " ").alias("text"), F.lit(lang).alias("lang"))
+
+
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rare = made_up(spark, "rare", 4, "mnop")
+    docs = made_up(spark, "one", 40_000, "abcd").union(made_up(spark, "two", 20_000, "efgh")).union(rare)
+    model = train(docs)
+    assert model.labels == ["one", "rare", "two"]
+    assert {r.lang_pred for r in identify(rare, model).collect()} == {"rare"}
+
+
+def test_copies_count_once_in_the_sample(spark):
+    copies = spark.range(5000).selectExpr("'again and again' as text", "'one' as lang")
+    docs = made_up(spark, "one", 300, "efgh").union(copies).union(made_up(spark, "two", 3, "efgh"))
+    words = training_words(docs, most_docs=1000).groupBy("lang").agg(
+        F.count("*").alias("n"), F.count_if(F.col("word") == "again").alias("copied")).orderBy("lang").collect()
+    assert [tuple(r) for r in words] == [("one", 300 * 40 + 3, 2), ("two", 3 * 40, 0)]
+    some = training_words(docs, most_docs=100, most_words=1000).groupBy("lang").count().orderBy("lang").collect()
+    assert 800 < some[0]["count"] < 1200 and some[1]["count"] == 3 * 40
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "text", None), (2, None, "en")], "doc_id long, text string, lang string")
     assert train(docs) is None

@@ -36,23 +36,33 @@ def _by_length(pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.array(index), np.frombuffer(b"".join(pieces[i] for i in index), np.uint8).reshape(-1, length)
 
 
-def train(labelled: DataFrame, most_docs: int = 3000, most_words: int = 60_000, passes: int = 4) -> LanguageModel | None:
-    """A model from ``labelled`` (text, lang), or None if no row has a word and a lang.
+def training_words(labelled: DataFrame, most_docs: int = 1000, most_words: int = 15_000) -> DataFrame:
+    """(lang, word) of a sample of ``labelled`` (text, lang).
 
-    It learns from about ``most_words`` words out of about ``most_docs`` texts,
-    both drawn by hash, so the driver holds a bounded sample; each word carries
-    its text's lang, and rare langs weigh more.
+    For each lang about ``most_docs`` different texts are drawn by hash, or all
+    if it has fewer, and about ``most_words`` words out of them.  So a rare lang
+    is in the sample of a table of any size, and copies of a text count once.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
 
-    def drawn(df: DataFrame, most: int, *by: str) -> DataFrame:
+    def drawn(df: DataFrame, most: int, size: Column, *by: str) -> DataFrame:
+        shares = [F.lit(x) for lang, n in df.groupBy("lang").agg(size).collect() for x in (lang, most / max(1, n))]
         part = F.pmod(F.xxhash64(*by), F.lit(1 << 30)) / (1 << 30)
-        return df.where(part < most / max(1, df.count()))
+        return df.where(part < F.create_map(*shares)[F.col("lang")]) if shares else df
 
-    texts = drawn(labelled, most_docs, "text")
+    texts = drawn(labelled, most_docs, F.approx_count_distinct(F.xxhash64("text")), "text").distinct()
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    words = drawn(texts.select("lang", F.xxhash64("text").alias("of"), F.posexplode(letters).alias("at", "word")),
-                  most_words, "of", "at").select("word", "lang").limit(2 * most_words).toPandas()
+    words = texts.select("lang", F.xxhash64("text").alias("of"), F.posexplode(letters).alias("at", "word"))
+    return drawn(words, most_words, F.count("*"), "of", "at").select("lang", "word")
+
+
+def train(labelled: DataFrame, passes: int = 4) -> LanguageModel | None:
+    """A model from ``labelled`` (text, lang), or None if no row has a word and a lang.
+
+    It learns from ``training_words``, so the driver holds a bounded sample for
+    each lang; each word carries its text's lang, and langs with fewer words weigh more.
+    """
+    words = training_words(labelled).toPandas()
     if words.empty:
         return None
     words = words.sort_values(["lang", "word"])  # the same sample gives the same model
