@@ -18,6 +18,7 @@ from villaledger.llm.simhash import without_near_duplicates
 from villaledger.llm.store import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+LEAST_ITEM_WORDS = 5  # shorter benchmark items stand in many texts by chance
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,8 +45,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
-    items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    """Drops documents that hold 10 words in a row of a benchmark item, or all of a shorter one of at least 5."""
+    words = F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0))
+    items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet").where(F.size(words) >= LEAST_ITEM_WORDS)
     return mark_contamination(docs.select(COLUMNS), items).where(F.size("hits") == 0).select(COLUMNS)
 
 

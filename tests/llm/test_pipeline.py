@@ -40,6 +40,15 @@ def test_each_stage(spark, folder):
     assert mix <= clean and docs.where("copies not in (1, 2)").count() == 0
 
 
+def test_very_short_benchmark_items_drop_nothing(spark, tmp_path):
+    items = [(1, "Of the sea"), (2, "How deep is the sea?")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["A map of the sea.", "They ask how deep is the sea there.", "How deep is the lake?"]
+    docs = spark.createDataFrame([(i, t, "en", "new", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == {0, 2}
+
+
 def test_no_documents(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
