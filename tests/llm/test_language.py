@@ -51,7 +51,7 @@ def made_up(spark, lang, rows, letters):
 
 
 def test_rare_languages_are_learned_from_large_tables(spark):
-    rare = made_up(spark, "rare", 4, "mnop")
+    rare = made_up(spark, "rare", 4, "klmn")
     docs = made_up(spark, "one", 40_000, "abcd").union(made_up(spark, "two", 20_000, "efgh")).union(rare)
     model = train(docs)
     assert model.labels == ["one", "rare", "two"]
