@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from villaledger.llm import language
 from villaledger.llm.decontaminate import mark_contamination
+from villaledger.llm.divergence import source_divergence
+from villaledger.llm.importance import draw, importance
+from villaledger.llm.likelihood import text_likelihoods
 from villaledger.llm.lines import drop_repeated_lines
 from villaledger.llm.mixing import mix_sources
 from villaledger.llm.neighbours import nearest_neighbours
@@ -100,3 +103,24 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each page."""
     return extract_main_text(_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and a tenth of all drawn by that."""
+    weighed = importance(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"),
+                         longest=1, buckets=10_000, seed=2024)
+    return draw(weighed.drop("text"), percent=10, least_words=20).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each source."""
+    return source_divergence(_table(spark, root, "documents"), least_docs=30, top_terms=50)
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is by a language model that four fifths of them train."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    docs = _table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return text_likelihoods(docs, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
