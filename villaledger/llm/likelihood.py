@@ -32,6 +32,23 @@ def _with_arrays(batch: pa.RecordBatch, dropped: int, arrays: dict[str, pa.Array
     return pa.RecordBatch.from_arrays([*batch.columns[:kept], *arrays.values()], names=[*batch.schema.names[:kept], *arrays])
 
 
+def _frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """At most ``most`` of the words, the most frequent first.
+
+    Words with nearly the same count are taken together or not at all, so no task has to sort them.
+    """
+    size, taken, least = F.floor(8 * F.log2("n")), 0, None
+    for r in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):  # some hundred rows at most
+        taken += r["count"]
+        if taken > most:
+            break
+        least = r["size"]
+    if least is None:
+        return []
+    found = counts.where(size >= least).select("word", "n").toArrow()
+    return sorted(zip(found.column("word").to_pylist(), found.column("n").to_pylist()), key=lambda x: (-x[1], x[0]))
+
+
 def _encode(docs: DataFrame, lookup: Broadcast, n_classes: int) -> DataFrame:
     """``docs`` with each text's tokens as classes, and sums over the words whose counts tasks hold.
 
@@ -149,9 +166,9 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     counts = stored(word_counts(docs.where(learn).select("text"), LOWER).select("word", "n"), "token-counts")
     total, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = counts.where(F.col("word") == F.lit(END)).collect()
-    common = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(LOOKUP).toArrow()
-    words = [END, *common.column("word").to_pylist()]
-    of_word = np.array([ends[0].n if ends else 0, *common.column("n").to_pylist()], np.int64)
+    common = _frequent(counts.where(F.col("word") != F.lit(END)), LOOKUP)
+    words = [END, *(word for word, _ in common)]
+    of_word = np.array([ends[0].n if ends else 0, *(n for _, n in common)], np.int64)
 
     classes = of_word[:CLASSES + 1]
     other_total, other_distinct = total - int(classes.sum()), n_distinct - int((classes > 0).sum())
