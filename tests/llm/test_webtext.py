@@ -76,3 +76,29 @@ def test_odd_pages(spark):
     assert [t for _, t, _ in got[::2]] == want == [t for _, t, _ in got[1::2]]
     assert all(n == len(t) for _, t, n in got)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_pages_that_are_one_form():
+    for inner in (f"<article><p>{LONG}</p></article>", f"<div id=content><p>{LONG}</p></div>", f"<div><p>{LONG}</p></div>",
+                  f"<main><p>{LONG}</p><form><label>Name</label><input><p>Send us a word.</p></form></main>"):
+        html = page(f"<form id=aspnetForm><input type=hidden value=x><nav>{LONG}</nav><div class=sidebar>Ad.</div>{inner}</form>")
+        assert main_text(html) == LONG, inner
+    assert main_text(page("<form><label>Name <input></label><button>Send</button></form>")) == ""
+
+
+def test_short_articles_beat_long_text_around_them():
+    legal = f"<div class=legal><p>{LONG * 5}</p></div>"
+    assert main_text(page(f"<article><h1>News</h1><p>Shop is shut.</p></article>{legal}")) == "News\nShop is shut."
+    assert main_text(page(f"<article><p>{LONG}</p></article><article><p>Short one.</p></article>{legal}")) == f"{LONG}\nShort one."
+    teasers = "<article><a href=/1>Another article to read</a></article>"
+    assert main_text(page(f"<article><p>{LONG}</p></article>{teasers}")) == LONG
+
+
+def test_comments_and_cookie_notices_in_compound_names():
+    for aside in ("ol class=commentlist", "div class=cookieconsent", "div id=consent-dialog", "div class='cookieBanner top'"):
+        assert main_text(page(f"<article><p>{LONG}</p><{aside}><li>Nice!</li></{aside.split()[0]}></article>")) == LONG, aside
+        assert main_text(page(f"<{aside}><p>We use them.</p></{aside.split()[0]}><div><p>{LONG}</p></div>")) == LONG, aside
+
+
+def test_unfinished_tags_take_no_time():
+    assert main_text(f"<p>{LONG}</p>1 < 2 " + "<a href='" * 100_000) == f"{LONG}\n1 < 2"

@@ -21,12 +21,13 @@ BLOCKS = frozenset(
     "table tbody td tfoot th thead tr ul".split())
 #: Elements whose content is never main text.
 ASIDES = frozenset(
-    "aside button canvas datalist dialog fieldset footer form head header iframe menu nav noscript object script select "
-    "style svg template textarea title".split())
+    "aside button canvas datalist dialog fieldset footer head header iframe label legend menu nav noscript object script "
+    "select style svg template textarea title".split())
 #: The same for elements with such a word in their class, id or role, unless they hold the article.
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "contentinfo cookie cookies disclaimer disqus footer header masthead menu nav navbar navigation newsletter notice "
+    "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment commentform commentlist "
+    "comments complementary consent contentinfo cookie cookiebanner cookiebar cookieconsent cookienotice cookies disclaimer "
+    "disqus footer gdpr header masthead menu nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted promotion related replies reply respond search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
 #: Words that begin or end a class which tells an element's state and doesn't name it, such as has-sidebar.
@@ -49,6 +50,8 @@ PARAGRAPH, HEAD = frozenset(["p"]), frozenset(["head"])
 HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 #: Only a table's own end tags reach out of its cells.
 CELLS, TABLE = frozenset("td th caption".split()), frozenset("caption table tbody td tfoot th thead tr".split())
+#: A tag that begins after the page's last ``>`` never ends; the parser would look for its end again from each such tag.
+UNFINISHED = re.compile(r"<[A-Za-z/!?]")
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: The Gaussian weights of lines one and two away.
 KERNEL = np.exp(-0.5 * np.arange(1, 3) ** 2)
@@ -64,10 +67,13 @@ def _words(names: str) -> frozenset[str]:
 
 @dataclass
 class _Named:
-    """An element named as an aside: the one around it, and its characters outside links, in all and in articles."""
+    """An element named as an aside, or a form: the one around it, its characters outside links, in all and in articles,
+    and whether it is a form around an article, as on pages that are one form."""
     around: int
     chars: int = 0
     article: int = 0
+    is_form: bool = False
+    wraps_article: bool = False
 
 
 @dataclass
@@ -146,14 +152,16 @@ class _Lines(HTMLParser):
         outer = self.regions[region].kind
         if tag in ASIDES:
             left_out, named = True, -1
-        elif tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(words):
+        elif tag == "form" or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(words):
             # An article in another one may be a comment on it; any other is more than its name.
             if named >= 0 and (kind not in ARTICLES or outer == "article"):
-                self.named.append(_Named(named))
+                self.named.append(_Named(named, is_form=tag == "form"))
                 named = len(self.named) - 1
                 left_out = left_out or named not in self.kept
         elif tag in REGIONS and kind not in ARTICLES and tag != "body" and not CONTENT_NAMES.isdisjoint(words):
             kind = "content"
+        elif kind in ARTICLES and named > 0 and self.named[named].is_form:
+            self.named[named].wraps_article = True
         if tag in REGIONS and not left_out and outer not in ARTICLES:
             self.regions.append(_Region(region, kind))
             region = len(self.regions) - 1
@@ -190,10 +198,12 @@ def _misnamed(named: list[_Named]) -> frozenset[int]:
         named[element.around].article += element.article
     page = named[0]
     return frozenset(i for i, x in enumerate(named) if i and (
-        x.article >= MOST * page.article if page.article else x.chars >= MOST * page.chars > 0))
+        x.wraps_article or x.article >= MOST * page.article if page.article else x.chars >= MOST * page.chars > 0))
 
 
 def _read(html: str, kept: frozenset[int] = frozenset()) -> _Lines:
+    if cut := UNFINISHED.search(html, html.rfind(">") + 1):
+        html = html[:cut.start()]
     page = _Lines(kept)
     page.feed(html)
     page.close()
@@ -223,6 +233,11 @@ def _content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
     return set(regions[smooth >= threshold].tolist())
 
 
+def _articles(regions: list[_Region]) -> set[int]:
+    """The page's article and main elements with text, but for those made of links, such as teasers."""
+    return {i for i, r in enumerate(regions) if r.kind in ARTICLES and r.chars and 2 * r.linked <= r.chars}
+
+
 def _with_nested(regions: list[_Region], content: set[int]) -> set[int]:
     """``content`` and the regions that belong to it, however short their lines are.
 
@@ -257,7 +272,7 @@ def main_text(html: str | None) -> str:
         page = _read(html, kept)
     if not page.lines:
         return ""
-    content = _with_nested(page.regions, _content_regions(page.lines))
+    content = _articles(page.regions) or _with_nested(page.regions, _content_regions(page.lines))
     return "\n".join(text for text, _, region in page.lines if region in content)
 
 
@@ -268,7 +283,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     block elements, with white space collapsed and character references
     decoded.  Menus, forms, scripts, adverts, comments and the like are known
     by element, class, id or role; a name alone removes neither an article nor
-    an element with most of the text.  Of the rest, those regions are kept that
+    an element with most of the text, and a form around an article or most of
+    the text is no form but the page.  If the page has article or main elements
+    with text, they are its content.  Otherwise those regions are kept that
     have a line with much text for its tags: the ratio is smoothed over
     the region's neighbouring lines and split into two clusters.  All lines of a kept region
     and of the regions in it stay, short ones too, in page order: an article
