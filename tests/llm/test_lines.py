@@ -48,6 +48,14 @@ def test_earlier_calls_count(spark):
     assert [r[2] for r in dropped(spark, [(9, SHARED), (8, SHARED)], runs_folder=folder)] == [1, 0]
 
 
+def test_a_batch_may_run_again(spark):
+    folder = new_folder(spark, "runs")
+    rows = [(i, SHARED) for i in range(3)]
+    for _ in range(3):
+        assert all(r[2] == 0 for r in dropped(spark, rows, runs_folder=folder))
+    assert [r[2] for r in dropped(spark, [(8, SHARED), (9, SHARED)], runs_folder=folder)] == [1, 0]
+
+
 def test_runs_are_merged_by_level(spark):
     runs = LineRuns(spark, new_folder(spark, "runs"))
     for batch in range(FAN_IN * FAN_IN + 1):

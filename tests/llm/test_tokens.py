@@ -34,3 +34,12 @@ def test_only_new_texts_are_encoded(spark):
     runs = finished_folders(spark, f"{cache}/{tokenizer}")
     assert [spark.read.schema(CACHE_SCHEMA).parquet(f"{cache}/{tokenizer}/{r}").count() for r in runs] == [2, 1]
     assert count_tokens(docs([]), path("piece_bpe_32k.model"), cache).count() == 0
+
+
+def test_a_failed_write_leaves_the_cache_usable(spark):
+    cache = new_folder(spark, "cache")
+    docs = spark.createDataFrame([(1, "one")], "doc_id long, text string")
+    count_tokens(docs, path("piece_bpe_32k.model"), cache)
+    [tokenizer] = os.listdir(cache)
+    os.makedirs(f"{cache}/{tokenizer}/000001/_temporary")  # what a write that never finished leaves
+    assert count_tokens(docs.union(docs), path("piece_bpe_32k.model"), cache).count() == 2

@@ -29,26 +29,33 @@ def _lines(text: Column) -> Column:
 class LineRuns:
     """What earlier batches hold: sorted runs of (line key, documents, largest doc_id).
 
-    The run of batch n lies in folder ``n-n``.  Whenever ``FAN_IN`` runs of one
+    The run of batch n lies in folder ``n-n-id``, where the id is a digest of the
+    batch: adding the same rows again, as a retry does, changes nothing.  Whenever ``FAN_IN`` runs of one
     level are there, they are merged into one of the next, ``first-last``,
     which takes their place; so a key is rewritten once a level, and readers
     meet few runs.  Replaced folders stay until their owner removes them: a
-    reader that began before the merge can still finish.
+    reader that began before the merge can still finish, and their names tell
+    which batches were added.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def _folders(self) -> dict[tuple[int, int], str]:
+        """The finished folder of each batch range."""
+        names = filter(re.compile(r"\d+-\d+(-\w+)?").fullmatch, finished_folders(self.spark, self.folder))
+        return {tuple(map(int, n.split("-")[:2])): n for n in names}
+
     def live(self) -> list[tuple[int, int]]:
         """Batch ranges of the runs that no wider run replaces, oldest first."""
-        names = filter(re.compile(r"\d+-\d+").fullmatch, finished_folders(self.spark, self.folder))
-        spans = [tuple(map(int, n.split("-"))) for n in names]
+        spans = list(self._folders())
         return sorted(s for s in spans if not any(o != s and o[0] <= s[0] and s[1] <= o[1] for o in spans))
 
     def read(self, spans: list[tuple[int, int]]) -> DataFrame:
         if not spans:
             return self.spark.createDataFrame([], RUN_SCHEMA)
-        return self.spark.read.schema(RUN_SCHEMA).parquet(*[f"{self.folder}/{a}-{b}" for a, b in spans])
+        folders = self._folders()
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*[f"{self.folder}/{folders[span]}" for span in spans])
 
     def merged(self, spans: list[tuple[int, int]] | None = None) -> DataFrame:
         """One row for each key over the given runs, or over all live ones."""
@@ -57,21 +64,25 @@ class LineRuns:
         return rows if len(spans) < 2 else rows.groupBy("key").agg(
             F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
 
-    def _write(self, run: DataFrame, first: int, last: int) -> None:
-        run.sortWithinPartitions("key").write.mode("overwrite").parquet(f"{self.folder}/{first}-{last}")
+    def _write(self, run: DataFrame, name: str) -> None:
+        run.sortWithinPartitions("key").write.mode("overwrite").parquet(f"{self.folder}/{name}")
 
     def add(self, keys: DataFrame) -> None:
-        """Add a batch's distinct (doc_id, key) rows as a run; no document may be in two batches."""
+        """Add a batch's distinct (doc_id, key) rows as a run; no document may be in two different batches."""
+        digest = keys.agg(F.count("*"), F.bit_xor(F.xxhash64("doc_id", "key")), F.bit_xor(F.xxhash64("key", "doc_id"))).first()
+        id_ = "".join(f"{(x or 0) & (1 << 64) - 1:016x}" for x in digest)
+        if digest[0] and any(name.endswith(f"-{id_}") for name in self._folders().values()):
+            return
         batch = max((b for _, b in self.live()), default=-1) + 1
         self._write(keys.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")),
-                    batch, batch)
+                    f"{batch}-{batch}-{id_}")
         while True:
             live = self.live()
             width = live[-1][1] - live[-1][0] + 1
             level = [s for s in live if s[1] - s[0] + 1 == width]
             if len(level) < FAN_IN:
                 return
-            self._write(self.merged(level), level[0][0], level[-1][1])
+            self._write(self.merged(level), f"{level[0][0]}-{level[-1][1]}")
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4,
@@ -90,7 +101,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     each sorted and added by itself.  Then the documents' keys are merged with
     the runs, and those that many documents hold are dropped from all but the
     last.  With ``runs_folder`` the runs outlive the call, and lines of
-    documents seen in earlier calls count too.
+    documents seen in earlier calls count too; the same documents may come again.
     """
     spark = docs.sparkSession
     docs = docs.drop("n_lines", "n_dropped")

@@ -26,6 +26,7 @@ URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exam
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 TOKEN_LIMIT = 4096
 KEY_SETTING = "spark.villaledger.pseudonymKey"
+CACHE_SETTING = "spark.villaledger.tokenCache"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,9 +60,11 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_path: str |
     """Bytes and tokens of each document, and whether it is over the limit of 4096 tokens.
 
     The tokenizer is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names, or the given file.
+    With a folder in the setting ``spark.villaledger.tokenCache``, texts counted by earlier calls are not encoded again.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(_table(spark, root, "documents").select("doc_id", "text"), path).select(
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return count_tokens(docs, path, spark.conf.get(CACHE_SETTING, None)).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -71,7 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str | None
 
     counter = F.pandas_udf(counts, T.LongType())
     fresh = texts.groupBy("digest").agg(F.first("content").alias("content"))
-    added = f"{cache}/{len(known):06d}"
+    added = f"{cache}/{len(known):06d}-{uuid.uuid4().hex}"  # a failed write leaves a folder that is never read
     fresh.select("digest", counter("content").alias("n_tokens")).write.parquet(added)
     counted = spark.read.schema(CACHE_SCHEMA).parquet(*known, added)
     counted = counted.select(F.col("digest").alias("counted_"), "n_tokens")
