@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 
 from test_refresh import R1, R2, make_folder, run_captures
-from villaledger.plans import audits, valuation
+from villaledger.plans import audits, refresh, valuation
+from villaledger.plans.common import job_dir
 from villaledger.schema import RUN_LISTINGS
+from villaledger.sinks import storage
 
 DAY = dt.timedelta(days=1)
 
@@ -51,6 +53,19 @@ def test_restore_brings_a_day_back_or_changes_nothing(spark, tmp_path):
     assert {r.code for r in audits.restore_history_backup(spark, root, R1.date()).collect()} == {"A"}
 
 
+def test_backups_stay_and_a_refresh_goes_on_from_the_restored_history(spark, tmp_path):
+    r3 = R2 + DAY
+    root = folder_with(spark, tmp_path / "s", [listing(R1, "A"), listing(R2, "B")], run_captures(r3, ["C"]))
+    refreshed = {tuple(r) for r in refresh.refresh_history_from_captures(spark, root).collect()}
+    restored = {tuple(r) for r in audits.restore_history_backup(spark, root, R1.date()).collect()}
+    # A made-up wrong row arrives late for the first run.
+    spark.createDataFrame([listing(R1, "WRONG")], RUN_LISTINGS).write.mode("append").parquet(f"{root}/run_listings.parquet")
+    assert {tuple(r) for r in audits.restore_history_backup(spark, root, R1.date()).collect()} == restored
+    live = storage.read_history(spark, job_dir(spark, root, "history"))
+    assert {r.code for r in live.collect()} == {"A"}
+    assert {tuple(r) for r in refresh.refresh_history_from_captures(spark, root).collect()} == refreshed
+
+
 def test_reasons_for_unlisted_codes(spark, tmp_path):
     url = lambda code: f"https://homes.example/p/{code}"
     rows = [listing(R1, c, url=url(u)) for c, u in (("A", "A"), ("OLD", "B"), ("GONE", "GONE"), ("BAD", "BAD"), ("NULL", "x"))]

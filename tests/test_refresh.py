@@ -53,7 +53,7 @@ def test_refresh_refuses_unreadable_or_empty_runs(spark, tmp_path):
     with pytest.raises(refresh.UnreadableRunError):
         refresh.refresh_history_from_captures(spark, root, R2)
     from villaledger.plans.common import job_dir
-    versions = storage.list_versions(spark, f"{job_dir(spark, root, 'refresh')}/history")
+    versions = storage.list_versions(spark, job_dir(spark, root, "history"))
     assert [stamp for stamp, _ in versions] == [R1]
     empty = make_folder(spark, tmp_path / "empty", [capture(SALE, None, index_page([], last_page=1), kind="index",
                                                              run=R1)])

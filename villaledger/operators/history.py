@@ -29,9 +29,9 @@ class EmptyRunError(ValueError):
     """A run with no listings would unlist every known code, so it is refused."""
 
 
-def ntz(value: dt.datetime | str) -> Column:
-    """A timestamp-without-time-zone literal, independent of the session time zone."""
-    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+def ntz(value: dt.datetime | str | None) -> Column:
+    """A timestamp-without-time-zone literal, independent of the session time zone; None gives a null."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
     return F.lit(text).cast("timestamp_ntz")
 
 

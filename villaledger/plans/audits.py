@@ -66,17 +66,21 @@ def history_versions_by_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restore_history_backup(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
-    """Archive the history as it stood on ``day`` (default: the second-latest day with a
-    run), and publish that backup as the live history.  Fails, changing nothing,
-    if there is no backup of that day."""
+    """Publish the backup of ``day`` (default: the second-latest day with a run) as the live history.
+
+    The history as it stood on that day is archived first if it never was; an
+    existing backup is never written to.  The next refresh starts from the
+    restored history and merges the runs after it.  Fails, changing nothing, if
+    there is no backup of that day.
+    """
     rl = read_table(spark, root, "run_listings")
     days = [r.day for r in rl.select(F.to_date("run_ts").alias("day")).distinct().orderBy("day").collect() if r.day]
     chosen = dt.date.fromisoformat(str(day)) if day else (days[-2] if len(days) > 1 else None)
-    archive = job_dir(spark, root, "archive")
-    if chosen in days:
-        upto = rl.filter(F.to_date("run_ts") <= F.lit(chosen))
-        storage.backup_history(spark, H.replay_runs(upto, typed_history(spark, root), latest_run(upto)), archive, chosen)
-    return storage.restore_backup(spark, archive, chosen, job_dir(spark, root, "history"), latest_run(rl))
+    archive, upto = job_dir(spark, root, "archive"), rl.filter(F.to_date("run_ts") <= F.lit(chosen))
+    last = latest_run(upto)
+    if chosen in days and not storage.has_backup(spark, archive, chosen):
+        storage.backup_history(spark, H.replay_runs(upto, typed_history(spark, root), last), archive, chosen)
+    return storage.restore_backup(spark, archive, chosen, job_dir(spark, root, "history"), last)
 
 
 def explain_unlisted_codes(spark: SparkSession, root: str) -> DataFrame:

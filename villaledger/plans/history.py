@@ -103,11 +103,12 @@ def replayed_history(spark: SparkSession, root: str, before: dt.datetime | None
 
 
 def replay_history_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the history from the sheet and every run, and publish it as a new version."""
+    """Rebuild the history from the sheet and every run, and publish it as a new version.
+    Without runs the typed sheet is returned and nothing published."""
     rl = read_table(spark, root, "run_listings")
     last = latest_run(rl)
     hist = H.replay_runs(rl, typed_history(spark, root), last)
-    return storage.publish_history(spark, hist, job_dir(spark, root, "history"), last)
+    return hist if last is None else storage.publish_history(spark, hist, job_dir(spark, root, "history"), last)
 
 
 def backup_history(spark: SparkSession, root: str, backup_date: dt.date | str | None = None) -> DataFrame:

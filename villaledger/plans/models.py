@@ -50,8 +50,10 @@ def hedonic_training_set(run_listings: DataFrame) -> DataFrame:
 def sale_price_model(spark: SparkSession, root: str) -> DataFrame:
     """Ordinary least squares of log sale price on log sizes, rooms, pool, tenure
     and location dummies (all locations but the smallest in binary order).
-    Rows: one per feature with its coefficient, then ``r2``."""
+    Rows: one per feature with its coefficient, then ``r2``; none without sales to learn from."""
     train = hedonic_training_set(read_table(spark, root, "run_listings")).cache()
+    if train.isEmpty():
+        return spark.createDataFrame([], "feature string, value double")
     # In descending order, the dummy that the encoder leaves out is the smallest location's.
     indexer = StringIndexer(inputCol="location", outputCol="location_no", stringOrderType="alphabetDesc").fit(train)
     encoded, features = indexer.transform(train), list(HEDONIC_FEATURES)
@@ -124,13 +126,16 @@ def unlist_feature_table(run_listings: DataFrame, sheet: DataFrame, last_run, ho
 def time_to_unlist_model(spark: SparkSession, root: str, horizon_days: int = 30) -> DataFrame:
     """For each listing of the latest run, the modelled chance that it leaves the
     market within ``horizon_days``; a logistic regression trained on earlier
-    sightings whose outcome is already known."""
+    sightings whose outcome is already known.  No rows while there are none."""
     rl = read_table(spark, root, "run_listings")
     last = latest_run(rl)
     table = unlist_feature_table(rl, S.typed_sheet(read_table(spark, root, "sheet_history")), last,
                                  horizon_days).cache()
     assembler = VectorAssembler(inputCols=UNLIST_FEATURES, outputCol="features")
     train = assembler.transform(table.filter(F.col("label").isNotNull()))
+    if train.isEmpty():
+        return spark.createDataFrame([], "code string, as_of_run timestamp_ntz, property_type string, last_price_usd bigint, "
+                                         "p_unlist_30d double")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                                standardization=True).fit(train)
     current = assembler.transform(table.filter(F.col("run_ts") == ntz(last)))

@@ -5,7 +5,9 @@ named by the run that produced it.  Spark's file committer writes
 ``_SUCCESS`` last, and readers only take folders that have it, so a reader
 sees the old or the new version, never a mix.  Publishing a run again writes a
 new folder ``run=<yyyyMMddHHmmss>.<n>``, and readers take the highest complete
-n; a rerun that fails leaves the version before it as it was.
+n; a rerun that fails leaves the version before it as it was.  A restored backup
+takes the name of the run it goes back to, and later versions get the marker
+``_SUPERSEDED``: they stay on disk but are no longer read.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "run="
+SUPERSEDED = "_SUPERSEDED"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -39,8 +42,8 @@ def list_versions(spark: SparkSession, root: str) -> list[tuple[dt.datetime, str
         if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
             continue
         path = status.getPath().toString()
-        marker, _ = _hadoop_path(spark, f"{path}/_SUCCESS")
-        if not fs.exists(marker):
+        complete, superseded = (fs.exists(_hadoop_path(spark, f"{path}/{marker}")[0]) for marker in ("_SUCCESS", SUPERSEDED))
+        if not complete or superseded:
             continue
         time, _, attempt = name[len(VERSION_PREFIX):].partition(".")
         try:
@@ -122,16 +125,25 @@ def read_history(spark: SparkSession, root: str, before: dt.datetime | None = No
     return spark.read.parquet(versions[-1][1]) if versions else None
 
 
+def has_backup(spark: SparkSession, archive: str, backup_date: dt.date | None) -> bool:
+    p, fs = _hadoop_path(spark, f"{archive}/backup_date={backup_date}")
+    return backup_date is not None and fs.exists(p)
+
+
 def restore_backup(spark: SparkSession, archive: str, backup_date: dt.date | None, root: str,
                    run_ts: dt.datetime | None) -> DataFrame:
     """Publish the backup of ``backup_date`` as the live history and return it.
 
-    It takes the place of the newest version (or of ``run_ts``, if that is
-    later), whose folder stays.  Raises LookupError, publishing nothing, if the
-    archive has no backup of that date.
+    It becomes the version of ``run_ts``, the last run merged into it, and
+    supersedes all later versions; their runs can then be merged again.  The
+    newest one is marked last, so a reader sees the old or the restored
+    history.  Raises LookupError, changing nothing, if there is no such backup.
     """
-    p, fs = _hadoop_path(spark, f"{archive}/backup_date={backup_date}")
-    if backup_date is None or not fs.exists(p):
+    if run_ts is None or not has_backup(spark, archive, backup_date):
         raise LookupError(f"no backup of {backup_date}")
-    newest = max([stamp for stamp, _ in list_versions(spark, root)] + ([run_ts] if run_ts else []))
-    return publish_history(spark, spark.read.parquet(str(p)), root, newest)
+    later = [path for stamp, path in list_versions(spark, root) if stamp > run_ts]
+    restored = publish_history(spark, spark.read.parquet(f"{archive}/backup_date={backup_date}"), root, run_ts)
+    for path in later:
+        marker, fs = _hadoop_path(spark, f"{path}/{SUPERSEDED}")
+        fs.create(marker, True).close()
+    return restored
