@@ -41,6 +41,12 @@ def test_odd_rows(spark):
     assert dropped(spark, []) == []
 
 
+def test_documents_with_very_many_shared_lines(spark):
+    text = "\n".join(f"Line {i} stands in all of these long documents." for i in range(30_000))
+    rows = [(i, f"{text}\nThis line is of document {i} alone, and so it has to stay.") for i in range(5)]
+    assert dropped(spark, rows) == expected(rows)
+
+
 def test_earlier_calls_count(spark):
     folder = new_folder(spark, "runs")
     early = [(i, SHARED) for i in range(4)]

@@ -26,6 +26,19 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _is_in(key: Column, ordered: Column) -> Column:
+    """Whether ``key`` is in the sorted array ``ordered``, found by halving steps; null may stand for no."""
+    steps = F.transform(F.sequence(F.floor(F.log2(F.size(ordered))).cast("int"), F.lit(0)),
+                        lambda i: F.pow(F.lit(2), i).cast("int"))
+
+    def search(key: Column) -> Column:
+        at = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+            F.get(ordered, at + step - 1) <= key, at + step).otherwise(at))
+        return F.get(ordered, at - 1) == key
+
+    return F.transform(F.array(key), search)[0]  # the key is computed once, not at each step
+
+
 class LineRuns:
     """What earlier batches hold: sorted runs of (line key, documents, largest doc_id).
 
@@ -115,11 +128,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     shared = stored(runs.merged().where(F.col("n_docs") >= min_docs), "shared-lines")
 
     gone = keys.join(shared, "key").where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
-    gone = stored(gone.groupBy("doc_id").agg(F.collect_list("key").alias("gone_"))
+    gone = stored(gone.groupBy("doc_id").agg(F.sort_array(F.collect_list("key")).alias("gone_"))
                   .withColumnRenamed("doc_id", "gone_from_"), "dropped-lines")
     lines = _lines(F.col("text"))
     stay = F.when(F.col("gone_").isNull(), lines).otherwise(F.filter(
-        lines, lambda x: ~F.coalesce(F.array_contains(F.col("gone_"), line_key(x, min_chars)), F.lit(False))))
+        lines, lambda x: ~F.coalesce(_is_in(line_key(x, min_chars), F.col("gone_")), F.lit(False))))
     # Merged whatever the sizes: a list of documents grows with the corpus, so it is never broadcast.
     return (docs.join(gone.hint("merge"), F.col("doc_id").eqNullSafe(F.col("gone_from_")), "left")
             .withColumns({"n_lines": F.size(lines).cast("long"), "stay_": stay})
