@@ -35,11 +35,11 @@ def test_held_out_accuracy(spark, data_dir):
     right, score = unseen.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.max("score")).first()
     assert right > 0.97 and 0.5 < score <= 1
 
-    odd = [None, "", "12 ... \n", "ß", "the " * 50_000, "x" * 5000]
+    odd = [None, "", "12 ... \n", "½ ² Ⅷ", "ß", "the " * 50_000, "x" * 5000]
     got = identify(spark.createDataFrame([(t,) for t in odd], "text string"), model).collect()
-    assert [r.lang_pred for r in got[:3]] == ["und"] * 3 and [r.score for r in got[:3]] == [0] * 3
-    assert all(r.lang_pred in model.labels and 0 < r.score <= 1 for r in got[3:])
-    assert got[4].lang_pred == "en"
+    assert [r.lang_pred for r in got[:4]] == ["und"] * 4 and [r.score for r in got[:4]] == [0] * 4
+    assert all(r.lang_pred in model.labels and 0 < r.score <= 1 for r in got[4:])
+    assert got[5].lang_pred == "en"
     assert identify(docs.limit(0), model).count() == 0
 
 

@@ -89,7 +89,7 @@ class _Reader:
         """For each word, the label scores summed over its bytes, and the bytes."""
         pieces, owner = [], []
         for i, word in enumerate(words):
-            data = word.encode("utf-8", "surrogatepass")
+            data = "".join(filter(str.isalpha, word)).encode()  # number signs such as fractions aren't letters
             for at in range(0, len(data), PIECE):
                 pieces.append(data[at:at + PIECE])
                 owner.append(i)
@@ -114,8 +114,8 @@ class _Reader:
             self.sums = np.vstack([self.sums, self.read(list(self.number)[known:])])
         out, start = np.zeros((len(texts), len(self.model.labels))), 0
         for i, end in enumerate(ends):
-            if end > start:
-                total = self.sums[ids[start:end]].sum(0)
+            total = self.sums[ids[start:end]].sum(0)
+            if total[-1]:
                 out[i] = total[:-1] / total[-1]
             start = end
         return out
