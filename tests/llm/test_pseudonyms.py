@@ -51,6 +51,22 @@ def test_card_numbers_next_to_other_numbers(spark):
     assert replaced(spark, [f"{plain} {card} {short}"]) == [(" ".join(alone[x] for x in (plain, card, short)), 3)]
 
 
+def test_other_formats(spark):
+    signed = ".".join(("eyJhbGciOiJub25lIn0" * n for n in (1, 40, 3)))
+    values = [f'"token": "{signed}"', "password=hunter2hunter", "api_key: 9f8e7d6c5b4a.", "(415) 555-0123", "415-555-0123",
+              "31/12/1985", "31.12.1985"]
+    got = replaced(spark, [f"see {v} there" for v in values] + ["1985-12-31"])
+    assert [n for _, n in got] == [1] * 8
+    assert all(shape(new) == shape(f"see {old} there") and old not in new for old, (new, _) in zip(values, got[:5]))
+    assert not any(part in got[0][0] for part in signed.split("."))
+    year, month, day = got[7][0].split("-")
+    assert got[5][0] == f"see {day}/{month}/{year} there" and got[6][0] == f"see {day}.{month}.{year} there"
+    stay = ["31/13/1985", "31.02.1985", "token = get_token_2(x)", "the secret: nobody knows", "version 12.10.2024.1", "1-415-555-0123"]
+    assert replaced(spark, stay) == [(t, 0) for t in stay]
+    long = 'secret = "' + "a1" * 100_000 + '"'
+    assert replaced(spark, [long])[0][1] == 1
+
+
 def test_different_values_stay_different(spark):
     """The permutation covers its whole domain: all dates of three years, all last octets."""
     texts = [str(date(1999, 1, 1) + timedelta(i)) for i in range(1000)] + [f"192.168.7.{i}" for i in range(256)]

@@ -14,12 +14,17 @@ GROUPS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXY
 SECRET_GROUPS = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"]
 
 
+SECRET_NAME = r"\b(?i:token|secret|password|api_?key)\"?\s?[=:]\s?"
+PIECE = 256  # characters of a secret that are permuted together, so that long ones take time in proportion
+DAY_FIRST = r"\A(\d\d)[./](\d\d)[./](\d{4})\z"
+
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,256}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": r"\b(?i:token|secret|password|api_?key)\s?[=:]\s?\"[A-Za-z0-9_+/=-]{16,256}\"",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "secret": rf"{SECRET_NAME}(?:\"[A-Za-z0-9_+/=.~-]{{16,}}+\"|(?=[A-Za-z_+/=.~-]*+[0-9])[A-Za-z0-9_+/=.~-]{{8,}}+(?![(\[]))",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+             r"|(?<![\w+.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-]|\.\d)",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
+    "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\w./-])(?:\d\d\.\d\d\.|\d\d/\d\d/)\d{4}(?![\w/-]|\.\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 PATTERN = "|".join(PATTERNS.values())
@@ -126,18 +131,22 @@ def _date(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """What replaces a found value; null where it fails its kind's check and must stay."""
     whole = lambda kind: value.rlike(rf"\A(?:{PATTERNS[kind]})\z")
-    quoted = F.regexp_extract(value, '"([^"]*)"', 1)
+    name = F.regexp_extract(value, rf"\A{SECRET_NAME}", 0)
+    pieces = F.regexp_extract_all(value.substr(F.length(name) + 1, F.length(value)), F.lit(f".{{1,{PIECE}}}"), F.lit(0))
+    iso = F.regexp_replace(value, DAY_FIRST, "$3-$2-$1")
     local = F.substring_index(value, "@", 1)
     octets = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     code = F.regexp_extract(value, r"\A\+\d{1,3}(?=[ .(-])", 0)
     return (F.when(whole("email"), F.concat(_permuted_text(local, key, "email"), value.substr(
                 F.length(local) + 1, F.length(value))))
-            .when(whole("secret"), F.concat(F.substring_index(value, '"', 1), F.lit('"'),
-                                            _permuted_text(quoted, key, "secret", SECRET_GROUPS), F.lit('"')))
+            .when(whole("secret"), F.concat(name, F.array_join(F.transform(
+                pieces, lambda piece: _permuted_text(piece, key, "secret", SECRET_GROUPS)), "")))
             .when(whole("phone"), F.concat(code, _permuted_text(
                 value.substr(F.length(code) + 1, F.length(value)), key, "phone")))
             .when(whole("address"), F.when(F.array_max(octets) < 256, _address(value, key)))
-            .when(whole("date"), F.when(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).isNotNull(), _date(value, key)))
+            .when(whole("date"), F.when(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).isNotNull(), _let(
+                _date(iso, key), lambda new: F.when(value.rlike(DAY_FIRST), F.concat(
+                    new.substr(9, 2), value.substr(3, 1), new.substr(6, 2), value.substr(3, 1), new.substr(1, 4))).otherwise(new))))
             .when(_luhn(_digits(value), 0) % 10 == 0, _card(value, key)))
 
 
@@ -160,9 +169,10 @@ def _pattern(text: Column) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and ``n_replaced`` added.
 
-    Found are e-mail addresses (the part before @ is replaced), quoted secrets
-    after a word such as token, phone numbers with a country code, IPv4
-    addresses, ISO dates and card numbers.  Addresses, dates and card numbers
+    Found are e-mail addresses (the part before @ is replaced), secrets after a
+    word such as token (of 16 characters in quotes, or 8 with a digit without),
+    phone numbers with a country code or as 3-3-4 digits, IPv4 addresses, dates
+    as yyyy-MM-dd, dd.MM.yyyy and dd/MM/yyyy, and card numbers.  Addresses, dates and card numbers
     must be valid, or they stay; a card number is also found next to other
     numbers, such as its expiry date.  A pseudonym has its value's format, is valid
     like it, and under one ``key`` is the same in all documents, so equal
