@@ -69,6 +69,14 @@ def test_currency_pairs(spark, tmp_path):
                        ("/edge", 1, "both", "USD 5", "USD 5"), ("/far", 1, "idr", None, "USD 5"), ("/far", 1, "usd", "USD 5", None)]
 
 
+def test_state_is_split_by_cores_not_by_shuffle_partitions(spark, tmp_path):
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    arrive(source, CAPTURES, [load(0), load(3, currency="IDR")], "captured_at", 0)
+    watch.stream_pair_currencies(spark, source, out)
+    parts = {int(name) for name in os.listdir(f"{out}/checkpoint/state/0") if name.isdigit()}
+    assert parts == set(range(spark.sparkContext.defaultParallelism)) and len(parts) != int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_crawl_sessions(spark, tmp_path):
     source, out = f"{tmp_path}/in", f"{tmp_path}/out"
     first = [load(0), load(0), load(30, attempt=2), load(60, "/b"), load(91, "/b", attempt=2)]
