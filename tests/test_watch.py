@@ -50,6 +50,15 @@ def test_missing_listings(spark, tmp_path):
     assert later == sorted([*early, ("gone twice", 21, 35, "gone twice 3", None), ("seen late", 10, 24, "seen late 1", 5)])
 
 
+def test_a_listing_waits_as_one_row_however_often_it_was_seen(spark, tmp_path):
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    for day in range(12):
+        arrive(source, RUN_LISTINGS, [card(code, day) for code in ("a", "b")], "ingest_ts", day)
+    watch.stream_missing_listing_alerts(spark, source, out, max_files=5)
+    with watch._settings(spark):
+        assert spark.read.format("statestore").load(f"{out}/checkpoint").count() == 2
+
+
 def load(minute, url="/a", currency="USD", attempt=1, run=0, kind="detail", price="USD 5"):
     return {"run_ts": START + run * DAY, "kind": kind, "url": url, "final_url": url, "currency": currency, "attempt": attempt,
             "captured_at": START + run * DAY + minute * MINUTE, "html": f"<p class='regular-price'> {price} </p>" if price else ""}
