@@ -50,7 +50,9 @@ def repeated_links_per_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _distinct_with_null(c: str) -> Column:
-    return F.count_distinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
+    """Different values, null as one.  A set for each group: counting several columns
+    by ``count_distinct`` would copy every card once for each of them."""
+    return F.size(F.collect_set(c)).cast("bigint") + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
 
 
 def code_conflicts(spark: SparkSession, root: str) -> DataFrame:
