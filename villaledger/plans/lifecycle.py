@@ -40,7 +40,7 @@ def repeated_links_per_run(spark: SparkSession, root: str) -> DataFrame:
     first = F.min(F.struct(*CRAWL_ORDER))
     return (cards.groupBy("run_ts", "code")
                  .agg(F.count(F.lit(1)).alias("occurrences"),
-                      F.count_distinct("section_ord").alias("sections"),
+                      F.size(F.collect_set("section_ord")).cast("bigint").alias("sections"),
                       first.alias("_first"))
                  .filter(F.col("occurrences") >= 2)
                  .select("run_ts", "code", "occurrences", "sections",
