@@ -2,6 +2,7 @@
 
 from villaledger.functions.htmltree import parse
 from villaledger.functions.pages import container_links, detail_fragments, index_page
+from villaledger.operators.pages import with_fragments, with_index_page
 
 SALE_PAGE = """<h1 class="name"> Garden Villa </h1>
 <span class="code">V1</span>
@@ -99,3 +100,12 @@ def test_container_links_on_untidy_markup():
             "<!-- <nav><li><a href='/comment'></a></li></nav> -->")
     # The third item holds a nested container whose item links /c: both items count.
     assert container_links(page, "nav", "li") == ["/a", "/b", "/c", "/c"]
+
+
+def test_pages_reach_the_parser_in_small_groups(spark):
+    pages = spark.createDataFrame([(1, SALE_PAGE), (2, INDEX_PAGE), (3, None)], "id int, html string")
+    for parsed in (with_fragments(pages), with_index_page(pages)):
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "Arrow" not in plan  # an Arrow batch holds up to 10,000 pages
+    assert {r.id: r.codes for r in with_fragments(pages).collect()} == {1: ["V1"], 2: [], 3: []}
+    assert {r.id: len(r.links) for r in with_index_page(pages).collect()} == {1: 0, 2: 2, 3: 0}

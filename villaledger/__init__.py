@@ -5,7 +5,7 @@ typed listings, merges each run of listings into a history keyed by listing
 code (first seen, last seen, original and latest prices, on-market status),
 publishes versioned copies of that history, and reports on the market it
 records.  Every job is a DataFrame plan; Python runs only inside the HTML
-parsing step, as an Arrow-batched UDF.
+parsing step, one page at a time.
 """
 
 __version__ = "0.1.0"
