@@ -72,6 +72,19 @@ def test_reposted_listings(spark, data_dir):
         assert want
 
 
+def test_prices_known_before_every_page_are_one_row(spark):
+    at = lambda day: DAY + dt.timedelta(days=day)
+    cards = [(at(run), 0, 0, pos, "u", usd, "one time", idr, "one time", at(arrived)) for run, pos, usd, idr, arrived in (
+        (0, 0, 10, 100, 0), (2, 1, 13, 130, 2), (2, 0, 12, 0, 2), (1, 0, 11, 110, 4), (5, 0, 15, None, 10), (6, 0, 16, 160, 12), (7, 0, 17, 170, 20))]
+    listings = spark.createDataFrame(cards, "run_ts timestamp_ntz, section_ord int, page_no int, link_pos int, url string, last_price_usd long, "
+                                     "payment_period_usd string, last_price_idr long, payment_period_idr string, ingest_ts timestamp_ntz")
+    got = matching.known_prices(listings, at(10), at(20)).select("currency", "captured_at", "known.run_ts", "known.price")
+    before = at(10) - dt.timedelta(microseconds=1)
+    assert sorted(map(tuple, got.collect())) == [
+        ("IDR", before, at(2), 130), ("IDR", at(12), at(6), 160),
+        ("USD", before, at(2), 12), ("USD", at(10), at(5), 15), ("USD", at(12), at(6), 16)]
+
+
 def test_title_words(spark):
     df = spark.createDataFrame([("Ocean-VIEW  villa, ocean ﬁne_2",), (None,), ("…",)], "t string")
     assert [r[0] for r in df.select(matching.title_words("t")).collect()] == [["2", "fine", "ocean", "view", "villa"], [], []]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,28 @@ LEAST_SIMILARITY = 0.6
 PRICE_BITS = 40  # prices up to a trillion
 
 
+def known_prices(run_listings: DataFrame, first: dt.datetime | None, last: dt.datetime | None) -> DataFrame:
+    """What became known of each url's price in each currency, and when (``captured_at``).
+
+    Of rows that arrived together, the latest run's first card counts.  No page
+    was fetched before ``first`` or after ``last``: all that arrived before
+    ``first`` is known to every page, so it counts as arriving together, and
+    what arrived from ``last`` on is known to none.
+    """
+    start = H.ntz(first) - F.expr("INTERVAL 1 MICROSECOND")
+    position = [(-F.col(c)).alias(c) for c in ("section_ord", "page_no", "link_pos")]
+
+    def best(currency: str) -> Column:
+        price, period = F.col(f"last_price_{currency.lower()}"), F.col(f"payment_period_{currency.lower()}")
+        card = F.struct("run_ts", *position, price.alias("price"), period.alias("period"))
+        return F.max(F.when(price != 0, card)).alias(currency)
+
+    together = run_listings.where(F.col("ingest_ts") < H.ntz(last)).groupBy(
+        "url", F.greatest("ingest_ts", start).alias("captured_at")).agg(*map(best, CURRENCIES))
+    sides = F.explode(F.array(*(F.struct(F.lit(c).alias("currency"), F.col(c).alias("known")) for c in CURRENCIES)))
+    return together.select("url", "captured_at", sides.alias("_s")).select("url", "captured_at", "_s.*").where("known is not null")
+
+
 def price_known_at_capture(spark: SparkSession, root: str) -> DataFrame:
     """Each captured listing page's price text next to the last price known when it was fetched.
 
@@ -40,11 +63,8 @@ def price_known_at_capture(spark: SparkSession, root: str) -> DataFrame:
         *DETAIL_KEY, "captured_at", X.item(F.col("prices"), 0).alias("price_text"))
     pages = first_per_key(pages, DETAIL_KEY, ["captured_at"])
 
-    prices = F.explode(F.array(*(F.struct(F.lit(c).alias("currency"), F.col(f"last_price_{c.lower()}").alias("price"),
-                                          F.col(f"payment_period_{c.lower()}").alias("period")) for c in CURRENCIES)))
-    latest = F.struct("run_ts", *((-F.col(c)).alias(c) for c in ("section_ord", "page_no", "link_pos")), "_p.price", "_p.period")
-    known = read_table(spark, root, "run_listings").withColumn("_p", prices).where("_p.price <> 0").select(
-        "url", "_p.currency", F.col("ingest_ts").alias("captured_at"), latest.alias("known"))
+    first, last = captures.agg(F.min("captured_at"), F.max("captured_at")).first()
+    known = known_prices(read_table(spark, root, "run_listings"), first, last)
     return best_known_before(pages, known, ["url", "currency"], "captured_at", "known").select(
         "run_ts", "url", "currency", "attempt", "captured_at", "price_text", F.col("known.run_ts").alias("known_run_ts"),
         F.col("known.price").alias("known_price"), F.col("known.period").alias("known_period"))
