@@ -8,6 +8,7 @@ run_ts and code); most jobs work on sightings, a few on all cards.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,14 +76,15 @@ SENTINELS = {
 
 def sentinel_value_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per run, property type and field: rows, nulls and missing-value sentinels."""
-    cards = _distinct_cards(_run_listings(spark, root), ["property_type", *SENTINELS])
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for f, sentinel in SENTINELS.items():
-        aggs.append(F.sum(F.when(F.col(f).isNull(), 1).otherwise(0)).cast("bigint").alias(f"n_{f}"))
-        aggs.append(F.sum(F.when(F.col(f) == F.lit(sentinel), 1).otherwise(0)).cast("bigint").alias(f"s_{f}"))
-    per_group = cards.groupBy("run_ts", "property_type").agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"n_{f}").alias("nulls"),
-                                 F.col(f"s_{f}").alias("sentinels")) for f in SENTINELS])
+    # Cards are told apart with a bit for each null or sentinel, so their texts are neither held nor shuffled.
+    found = [found for f, sentinel in SENTINELS.items() for found in (F.col(f).isNull(), F.col(f) == F.lit(sentinel))]
+    bits = reduce(lambda x, y: x.bitwiseOR(y), (F.when(is_so, 1 << i).otherwise(0) for i, is_so in enumerate(found)))
+    cards = _distinct_cards(_run_listings(spark, root).withColumn("_found", bits), ["property_type", "_found"])
+    count = lambda i: F.sum(F.getbit("_found", F.lit(i))).cast("bigint")
+    per_group = cards.groupBy("run_ts", "property_type").agg(
+        F.count(F.lit(1)).alias("rows"), *(count(i).alias(f"_{i}") for i in range(len(found))))
+    entries = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_{2 * i}").alias("nulls"), F.col(f"_{2 * i + 1}").alias("sentinels"))
+                        for i, f in enumerate(SENTINELS)])
     return per_group.select("run_ts", "property_type", "rows", F.inline(entries)) \
                     .select("run_ts", "property_type", "field", "rows", "nulls", "sentinels")
 
