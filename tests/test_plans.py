@@ -29,9 +29,9 @@ def test_parse_is_the_only_python_step_and_html_stays_before_it(spark, data_dir)
     from villaledger.operators.pages import with_fragments
     from pyspark.sql import functions as F
     plan = executed(with_fragments(detail).groupBy("url").agg(F.max(F.size("names"))))
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
     # Every exchange above the parse carries no html column.
-    above_parse = plan.split("ArrowEvalPython")[0]
+    above_parse = plan.split("BatchEvalPython")[0]
     for line in above_parse.splitlines():
         if "Exchange" in line:
             assert "html" not in line
